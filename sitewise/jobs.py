@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitewise.plans import analysis as an
 from sitewise.plans import mart_queries as mq
-from sitewise.plans import marts, silver
+from sitewise.plans import marts, operations as ops, quality as dq, silver
 from sitewise.sources.raw import read_raw
 
 AS_OF = silver.DEFAULT_AS_OF
@@ -196,3 +197,288 @@ def concentration_bands(spark, root):
 
 def strategy_summary(spark, root):
     return mq.strategy_summary(competitive_intensity(spark, root))
+
+
+# ---------------------------------------------------------------- market analysis
+
+
+def county_master(spark, root):
+    return an.county_master(clean_counties(spark, root), clean_stores(spark, root),
+                            clean_competitor_stores(spark, root))
+
+
+def with_latest_economic(spark, root):
+    return an.with_latest_economic(county_master(spark, root), clean_economic(spark, root))
+
+
+def county_monthly_sales(spark, root):
+    return an.county_monthly_sales(clean_pos(spark, root))
+
+
+def period_sales(spark, root):
+    return an.period_sales(clean_pos(spark, root))
+
+
+def demand_gap_score(spark, root):
+    return an.demand_gap_score(county_master(spark, root))
+
+
+def infrastructure_index(spark, root):
+    return an.infrastructure_index(county_master(spark, root), period_sales(spark, root))
+
+
+def infrastructure_correlation(spark, root):
+    return an.infrastructure_correlation(infrastructure_index(spark, root))
+
+
+def revenue_trend(spark, root):
+    return an.revenue_trend(infrastructure_index(spark, root))
+
+
+def segment_value(spark, root):
+    return an.segment_value(clean_crm(spark, root))
+
+
+def county_retention(spark, root):
+    return an.county_retention(segment_value(spark, root))
+
+
+def county_customers(spark, root):
+    return an.county_customers(clean_crm(spark, root))
+
+
+def recent_store_productivity(spark, root):
+    return an.recent_store_productivity(clean_stores(spark, root), clean_pos(spark, root), AS_OF)
+
+
+def market_saturation(spark, root):
+    return an.market_saturation(clean_stores(spark, root), clean_competitor_stores(spark, root))
+
+
+def economic_resilience(spark, root):
+    return an.economic_resilience(clean_economic(spark, root))
+
+
+def roi_potential(spark, root):
+    retention = an.county_retention(segment_value(spark, root), by_key=True)
+    return an.roi_potential(county_master(spark, root), period_sales(spark, root), retention)
+
+
+def expansion_priority(spark, root):
+    return an.expansion_priority(roi_potential(spark, root), economic_resilience(spark, root),
+                                 infrastructure_index(spark, root), county_master(spark, root))
+
+
+def expansion_tiers(spark, root):
+    return an.expansion_tiers(expansion_priority(spark, root))
+
+
+def scenario_rankings(spark, root):
+    return an.scenario_rankings(expansion_priority(spark, root))
+
+
+def stable_markets(spark, root):
+    return an.stable_markets(scenario_rankings(spark, root))
+
+
+def market_size(spark, root):
+    return an.market_size(county_master(spark, root))
+
+
+def dashboard_scores(spark, root):
+    return an.dashboard_scores(county_master(spark, root), clean_economic(spark, root),
+                               clean_pos(spark, root),
+                               an.county_customers(clean_crm(spark, root), by_key=True))
+
+
+def scenario_haircuts(spark, root):
+    return an.scenario_haircuts(dashboard_scores(spark, root))
+
+
+def store_map_points(spark, root):
+    return an.store_map_points(clean_stores(spark, root), clean_counties(spark, root),
+                               dashboard_scores(spark, root))
+
+
+def expansion_shortlist(spark, root):
+    return an.expansion_shortlist(clean_counties(spark, root), clean_stores(spark, root),
+                                  clean_competitor_stores(spark, root), clean_pos(spark, root),
+                                  clean_crm(spark, root), clean_economic(spark, root))
+
+
+# ------------------------------------------------------------ operational reports
+
+def active_roster(spark, root):
+    return ops.active_roster(clean_hr(spark, root), AS_OF)
+
+
+def shift_coverage(spark, root):
+    return ops.shift_coverage(active_roster(spark, root))
+
+
+def cashier_performance(spark, root):
+    return ops.cashier_performance(clean_pos(spark, root))
+
+
+def cashier_utilization(spark, root):
+    return ops.cashier_utilization(clean_pos(spark, root), active_roster(spark, root))
+
+
+def category_sales(spark, root):
+    return ops.category_sales(clean_pos(spark, root))
+
+
+def best_sellers(spark, root):
+    return ops.best_sellers(clean_pos(spark, root), clean_products(spark, root))
+
+
+def value_shares(spark, root):
+    return ops.value_shares(clean_pos(spark, root), "payment_method")
+
+
+def hourly_traffic(spark, root):
+    return ops.hourly_traffic(raw(spark, root, "pos"))
+
+
+def basket_kpis(spark, root):
+    return ops.basket_kpis(clean_pos(spark, root))
+
+
+def catalog_coverage(spark, root):
+    return ops.catalog_coverage(clean_products(spark, root), clean_pos(spark, root))
+
+
+def category_pricing(spark, root):
+    return ops.category_pricing(clean_products(spark, root))
+
+
+def inventory_summary(spark, root):
+    return ops.inventory_summary(clean_products(spark, root))
+
+
+def employee_workload(spark, root):
+    return ops.employee_workload(raw(spark, root, "employee_shifts"))
+
+
+def staffing_summary(spark, root):
+    return ops.staffing_summary(clean_hr(spark, root))
+
+
+# ---------------------------------------------------------------- data quality
+
+def check_duplicates(spark, root):
+    return dq.check_duplicates(raw(spark, root, "crm"))
+
+
+def check_contact_completeness(spark, root):
+    return dq.check_contact_completeness(raw(spark, root, "crm"))
+
+
+def check_customer_dates(spark, root):
+    return dq.check_customer_dates(raw(spark, root, "crm"), AS_OF)
+
+
+def check_financials(spark, root):
+    return dq.check_financials(raw(spark, root, "pos"))
+
+
+def check_transaction_dates(spark, root):
+    return dq.check_transaction_dates(raw(spark, root, "pos"), AS_OF)
+
+
+def check_product_fields(spark, root):
+    return dq.check_product_fields(raw(spark, root, "pos"))
+
+
+def check_coordinates(spark, root):
+    return dq.check_coordinates(raw(spark, root, "gis_locations"))
+
+
+def check_demographics(spark, root):
+    return dq.check_demographics(raw(spark, root, "gis_counties"))
+
+
+def check_time_series(spark, root):
+    return dq.check_time_series(raw(spark, root, "economic"))
+
+
+def check_indicator_ranges(spark, root):
+    return dq.check_indicator_ranges(raw(spark, root, "economic"))
+
+
+def check_competitor_revenue(spark, root):
+    return dq.check_competitor_revenue(raw(spark, root, "competitor_stores"))
+
+
+def check_competitor_profiles(spark, root):
+    return dq.check_competitor_profiles(raw(spark, root, "competitors"))
+
+
+def check_market_coverage(spark, root):
+    return dq.check_market_coverage(raw(spark, root, "crm"), raw(spark, root, "stores"),
+                                    raw(spark, root, "competitor_stores"))
+
+
+def check_store_references(spark, root):
+    return dq.check_store_references(raw(spark, root, "pos"), raw(spark, root, "stores"))
+
+
+def quality_scorecard(spark, root):
+    return dq.quality_scorecard(raw(spark, root, "crm"), raw(spark, root, "pos"),
+                                raw(spark, root, "gis_locations"))
+
+
+def rank_actions(spark, root):
+    return dq.rank_actions(dq.findings_from_scorecard(
+        raw(spark, root, "crm"), raw(spark, root, "pos"), raw(spark, root, "gis_locations")))
+
+
+def quality_kpis(spark, root):
+    return dq.quality_kpis(raw(spark, root, "crm"), raw(spark, root, "pos"),
+                           raw(spark, root, "gis_locations"), raw(spark, root, "economic"))
+
+
+def validate_constraints(spark, root):
+    return dq.validate_constraints(clean_crm(spark, root), clean_pos(spark, root),
+                                   clean_stores(spark, root), clean_counties(spark, root),
+                                   clean_locations(spark, root), clean_competitors(spark, root),
+                                   clean_competitor_stores(spark, root))
+
+
+def unparseable_rows(spark, root):
+    return dq.unparseable_rows(raw(spark, root, "products"))
+
+
+def profile_formats(spark, root):
+    return dq.profile_formats(raw(spark, root, "hr"))
+
+
+def duplicate_keys(spark, root):
+    return dq.duplicate_keys({"hr": (raw(spark, root, "hr"), "employee_id"),
+                              "crm": (raw(spark, root, "crm"), "customer_id"),
+                              "pos": (raw(spark, root, "pos"), "line_item_id")})
+
+
+def sentinel_share(spark, root):
+    return dq.sentinel_share(raw(spark, root, "pos"))
+
+
+def key_match_rate(spark, root):
+    pos, hr = raw(spark, root, "pos"), raw(spark, root, "hr")
+    shifts = raw(spark, root, "employee_shifts")
+    return dq.key_match_rate([
+        ("pos.staff_id -> hr.employee_id", pos, "staff_id", hr, "employee_id", 95),
+        ("pos.product_id -> products.product_id", pos, "product_id",
+         raw(spark, root, "products"), "product_id", 98),
+        ("employee_shifts.employee_id -> hr.employee_id", shifts, "employee_id", hr,
+         "employee_id", 95),
+        ("employee_shifts.store_id -> stores.store_id", shifts, "store_id",
+         raw(spark, root, "stores"), "store_id", 95)])
+
+
+def id_format_compliance(spark, root):
+    return dq.id_format_compliance(raw(spark, root, "pos"))
+
+
+def defect_census(spark, root):
+    return dq.defect_census(raw(spark, root, "pos"))

@@ -260,9 +260,9 @@ def store_performance(pos: DataFrame, stores: DataFrame, competitor_stores: Data
     rps = _div0(revenue, F.col("size_sqm"))
     df = df.withColumn("_rps", rps)
     p90 = (df.filter(F.col("_rps") > 0)
-           .agg(F.percentile(F.col("_rps").cast("double"), 0.9).alias("_p90")))
+           .select(F.percentile(F.col("_rps").cast("double"), 0.9)).scalar())
     county_avg = F.avg(revenue).over(Window.partitionBy("ckey"))
-    df = df.crossJoin(F.broadcast(p90)).withColumn("_county_avg", county_avg)
+    df = df.withColumn("_p90", p90).withColumn("_county_avg", county_avg)
     vs = F.lit(100) * (F.try_divide(revenue, F.col("_county_avg")) - F.lit(1))
     efficiency = F.least(F.greatest(F.lit(100) * F.try_divide(F.col("_rps").cast("double"),
                                                               F.col("_p90")), F.lit(0.0)),
