@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -36,9 +37,9 @@ def build_session(master: str | None = None, app_name: str = "sitewise",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs that cut lineage need it; it is read from the session and never
-    invented here, because a machine-local folder would not survive the loss
-    of an executor on a cluster.
+    Jobs that cut lineage need it; it is read from the session.  On a cluster
+    it is never invented, because a machine-local folder would not survive
+    the loss of an executor; only a local-mode session gets a temporary one.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
@@ -47,6 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # temporary folder of its own is the shared folder there.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sitewise-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example an object-store prefix) before running this job")
