@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sitewise.functions.parse import county_key
 from sitewise.operators.ranking import exact_ntile
+from sitewise.session import checkpoint_dir
 from sitewise.plans.silver import DEFAULT_AS_OF
 
 ANONYMOUS = "ANONYMOUS"
@@ -69,6 +70,10 @@ def customer_value(pos: DataFrame, crm: DataFrame, as_of: dt.date = DEFAULT_AS_O
     as_of_lit = F.lit(as_of).cast("date")
     df = sales.join(people, "customer_id", "inner").withColumn(
         "days_since_last_purchase", F.datediff(as_of_lit, F.col("last_purchase")))
+    # One row per customer, read three times by the rankings below: written
+    # once to the checkpoint folder so the sale lines are aggregated once.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     best_first = best_tile == 1
     cid = F.col("customer_id").asc() if best_first else F.col("customer_id").desc()
 
