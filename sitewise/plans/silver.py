@@ -337,19 +337,7 @@ def clean_competitor_stores(raw: DataFrame, load_ts=None) -> DataFrame:
 POS_MONEY = ["unit_price_kes", "total_price_kes", "discount_kes", "final_price_kes"]
 
 
-def lines_embed_transaction(raw: DataFrame) -> bool:
-    """True when every line id starts with its transaction id and a hyphen.
-
-    Then a line id determines its transaction, and one shuffle on the
-    transaction serves every window of ``clean_pos``.  The check reads two
-    columns and stops at the first counter-example.
-    """
-    bad = raw.select("transaction_id", "line_item_id").filter(
-        ~F.col("line_item_id").startswith(F.concat(F.col("transaction_id"), F.lit("-"))))
-    return bad.isEmpty()
-
-
-def clean_pos(raw: DataFrame, load_ts=None, single_shuffle: bool | None = None) -> DataFrame:
+def clean_pos(raw: DataFrame, load_ts=None) -> DataFrame:
     """Repair and type sale lines.
 
     In order: (1) a null sale date takes the greatest date text of its
@@ -361,28 +349,24 @@ def clean_pos(raw: DataFrame, load_ts=None, single_shuffle: bool | None = None)
     made absolute.  ``transaction_ts`` is the filled date text as a timestamp,
     with a fixed fallback when it still does not parse.
 
-    When line ids embed their transaction id (checked unless
-    ``single_shuffle`` is given), the data is shuffled once by transaction and
-    all three windows run on that layout; otherwise each window gets its own
-    shuffle.
+    Plan: the line-item choice is an aggregate (the minimum of a struct in
+    tie-break order), so repeated copies collapse map-side before the shuffle
+    and a line with very many copies cannot overload one task.  The
+    transaction's greatest date is a second, two-column aggregate joined back
+    on the transaction; that join's partitioning also serves the neighbour
+    window.
     """
     cols = [c for c in RAW_COLUMNS["pos"] if c != "brand"]
-    if single_shuffle is None:
-        single_shuffle = lines_embed_transaction(raw)
     from pyspark.sql import Window
 
-    df = raw.select(*cols)
-    if single_shuffle:
-        # Hash partitioning on the transaction also clusters each line item.
-        line_key = ["transaction_id", "line_item_id"]
-    else:
-        line_key = ["line_item_id"]
-    by_tx = Window.partitionBy("transaction_id")
-    df = df.withColumn("_filled_date", F.coalesce(F.col("transaction_date"),
-                                                  F.max("transaction_date").over(by_tx)))
-    tie_break = [c for c in cols if c not in ("line_item_id", "transaction_date")]
-    df = keep_first(df, line_key,
-                    [F.col("transaction_date").asc_nulls_first()] + ascending_all(tie_break))
+    order = ["transaction_date"] + [c for c in cols if c not in ("line_item_id", "transaction_date")]
+    # Struct comparison is field by field with nulls first: the tie-break order.
+    first = (raw.groupBy("line_item_id")
+             .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_k"))
+             .select("line_item_id", *[F.col(f"_k.{c}").alias(c) for c in order]))
+    tx_dates = raw.groupBy("transaction_id").agg(F.max("transaction_date").alias("_tx_date"))
+    df = first.join(tx_dates, "transaction_id", "left").withColumn(
+        "_filled_date", F.coalesce(F.col("transaction_date"), F.col("_tx_date")))
     in_tx = Window.partitionBy("transaction_id").orderBy("line_item_id")
     cust = F.substring("customer_id", 1, 15)
     df = df.withColumn("_cust", cust)

@@ -31,8 +31,7 @@ def pos_line(tx, line, date="2024-05-01 10:00:00", cust="CUST-0000000001", **kw)
     return base
 
 
-@pytest.mark.parametrize("single_shuffle", [True, False])
-def test_clean_pos_repairs_in_order(spark, single_shuffle):
+def test_clean_pos_repairs_in_order(spark):
     rows = [
         pos_line("T1", 1, date=None, cust=None),
         pos_line("T1", 2, date="2024-05-03 09:00:00", cust="CUST-0000000007-DUP"),
@@ -41,7 +40,7 @@ def test_clean_pos_repairs_in_order(spark, single_shuffle):
         pos_line("T1", 4, date="2024-05-03 09:00:00", cust=None),
         pos_line("T2", 1, date=None, cust="ANONYMOUS"),
     ]
-    out = silver.clean_pos(raw_frame(spark, "pos", rows), single_shuffle=single_shuffle)
+    out = silver.clean_pos(raw_frame(spark, "pos", rows))
     got = {r.line_item_id: r for r in out.collect()}
     assert len(got) == 5 and out.count() == 5
     # (1) null date took the transaction's greatest date text (repeats included)
@@ -60,6 +59,17 @@ def test_clean_pos_repairs_in_order(spark, single_shuffle):
     assert got["T1-001"].final_price_kes == D("10.00")
 
 
+def test_clean_pos_many_copies_of_one_line(spark):
+    # Made-up heavy repeats of one line, with and without dates.
+    rows = [pos_line("T9", 1, date=None)] * 40 + [pos_line("T9", 1, date="2024-01-02 00:00:00")] * 60
+    rows += [pos_line("T9", 2, date="2024-03-04 05:06:07", cust=None)]
+    out = {r.line_item_id: r for r in silver.clean_pos(raw_frame(spark, "pos", rows)).collect()}
+    assert len(out) == 2
+    # The null-dated copy sorts first and takes the transaction's greatest date.
+    assert out["T9-001"].transaction_ts == dt.datetime(2024, 3, 4, 5, 6, 7)
+    assert out["T9-002"].customer_id == "CUST-0000000001"
+
+
 def test_clean_pos_fails_on_bad_money(spark):
     df = silver.clean_pos(raw_frame(spark, "pos", [pos_line("T1", 1, final_price_kes="12,50")]))
     with pytest.raises(Exception, match="final_price_kes"):
