@@ -333,7 +333,7 @@ def best_sellers(spark, root):
 
 
 def value_shares(spark, root):
-    return ops.value_shares(clean_pos(spark, root), "payment_method")
+    return ops.payment_shares(clean_pos(spark, root))
 
 
 def hourly_traffic(spark, root):

@@ -13,16 +13,19 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sitewise.functions.parse import is_blank, parse_timestamp, to_double, trim_ws
 from sitewise.operators.ranking import rank_within, top_k
-from sitewise.operators.shares import value_shares  # re-exported for callers
+from sitewise.operators.shares import value_shares
 from sitewise.plans.silver import DEFAULT_AS_OF
 
-__all__ = ["value_shares"]
-
 # Shift names that are kept as they are, and those counted as night work.
 KEPT_SHIFTS = ["Day", "Night", "Standard", "Off"]
 NIGHT_SHIFTS = ["Midnight", "Late", "Double", "Unknown", "Invalid"]
 
 
+def payment_shares(pos: DataFrame) -> DataFrame:
+    """Count and share of sale lines per payment method."""
+    return value_shares(pos, "payment_method")
+
+
 def normalized_shift(c: str | Column) -> Column:
     t = trim_ws(F.col(c) if isinstance(c, str) else c)
     return (F.when(t.isin(KEPT_SHIFTS), t).when(t.isin(NIGHT_SHIFTS), F.lit("Night"))

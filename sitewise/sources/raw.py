@@ -97,10 +97,21 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("mode", "PERMISSIVE").option("multiLine", False)
-          .option("escape", '"').csv(path))
+          .option("escape", '"').option("nullValue", "")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
     return as_strings(df, name)
 
 
+def read_raw_csv_folder(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read extract ``name`` from ``<root>/<name>.csv`` (a file or a folder of files).
+
+    Has the same signature as :func:`read_raw`, so it can be handed to the
+    bronze load as its reader.
+    """
+    return read_raw_csv(spark, f"{root.rstrip('/')}/{name}.csv", name)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read any stored table (raw, silver or gold) by name as analysis input."""
     return spark.read.parquet(table_path(root, name))

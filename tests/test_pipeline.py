@@ -86,9 +86,40 @@ def test_summary_profile_and_csv_round_trip(spark, small, scratch):
     assert prof.filter(F.col("table_name") == "pos").count() == 22
     assert prof.filter(F.col("data_type") != "string").count() == 0
     # Values with commas, quotes and line breaks, made up for the test.
-    df = spark.createDataFrame([("a,b", 'say "hi"', "x\ny"), ("", None, "plain")], "c1 string, c2 string, c3 string")
+    df = spark.createDataFrame([("a,b", 'say "hi"', "x\ny"), ("", None, "plain"), (" pad ", "q", "r")],
+                               "c1 string, c2 string, c3 string")
     export_csv(df, f"{scratch}/export")
+    first = read_export(spark, f"{scratch}/export")
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(
+        [("a,b", 'say "hi"', "x\ny"), (None, None, "plain"), (" pad ", "q", "r")], key=str)
     export_csv(df.limit(1), f"{scratch}/export")
     back = read_export(spark, f"{scratch}/export")
-    assert sorted(map(tuple, back.collect()), key=str) == [("a,b", 'say "hi"', "x\ny")]
+    assert back.count() == 1
     assert os.path.isdir(f"{scratch}/export/runs")
+
+
+def test_bronze_from_csv_extracts_by_header(spark, small, scratch):
+    from sitewise.sources.raw import RAW_COLUMNS, read_raw_csv_folder
+    for t in RAW_TABLES:
+        df = read_raw(spark, small, t)
+        if t == "stores":   # columns in another order than declared: read by header name
+            df = df.select(*reversed(df.columns))
+        (df.write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{scratch}/csv/{t}.csv"))
+    manifest = {r.table_name: r.rows_loaded
+                for r in load_bronze(spark, f"{scratch}/csv", f"{scratch}/bronze",
+                                     reader=read_raw_csv_folder).collect()}
+    assert manifest["pos"] == read_raw(spark, small, "pos").count()
+    stores = VersionedStore(spark, f"{scratch}/bronze").read("stores")
+    assert stores.columns == RAW_COLUMNS["stores"]
+    assert stores.exceptAll(read_raw(spark, small, "stores")).count() == 0
+
+
+def test_export_job_reads_back_the_table(spark, small):
+    from sitewise import jobs
+    back = jobs.export_csv(spark, small)
+    raw = read_raw(spark, small, "pos")
+    raw = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in raw.columns])
+    assert back.columns == raw.columns
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
