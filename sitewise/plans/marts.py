@@ -433,8 +433,8 @@ def competitive_intensity(dc: DataFrame, competitor_stores: DataFrame,
                           competitors: DataFrame, top_n: int | None = None) -> DataFrame:
     """Rival concentration, intensity, entry barrier and strategy per county.
 
-    ``top_3_competitors`` lists every named chain by store count (the source
-    behaviour); ``top_n`` limits the list to that many chains.
+    ``top_3_competitors`` lists every named chain by store count by default;
+    ``top_n`` limits the list to that many chains.
     """
     chains = (competitor_stores.withColumn("ckey", county_key("county"))
               .join(competitors.select("competitor_id", "competitor_name"), "competitor_id")

@@ -184,7 +184,12 @@ def category_pricing(products: DataFrame) -> DataFrame:
 
 
 def inventory_summary(products: DataFrame) -> DataFrame:
-    """Catalogue-wide mean stock, variety, and inventory value (source figure and exact)."""
+    """Catalogue-wide mean stock, variety, and inventory value.
+
+    ``inventory_value`` is total stock times mean price, the figure the
+    catalogue report has always shown; ``exact_inventory_value`` is the sum of
+    stock times price per product.
+    """
     df = products.agg(
         F.avg(F.col("stock_level").cast("double")).alias("avg_stock"),
         F.countDistinct("category").alias("categories"),
