@@ -24,23 +24,44 @@ def fill_from_neighbours(df: DataFrame, column: str, key: str, order: str) -> Da
 
 
 def fill_from_predecessor(df: DataFrame, group: Column, order: str, valid: Column,
-                          values: Sequence[str]) -> DataFrame:
+                          values: Sequence[str], partitions: int | None = None) -> DataFrame:
     """As-of lookup of the nearest earlier row whose ``valid`` flag holds.
 
     For each row, ``_prev_<value>`` holds the values of the row with the
     greatest ``order`` value strictly below its own, within ``group``, among
     rows where ``valid`` is true; null when there is none.  Rows sharing an
     ``order`` value are never each other's predecessor.
+
+    The scan is two-level so that one large group does not become one task:
+    rows are range-partitioned on (group, order) - sampled boundaries split a
+    large group across partitions and never split equal keys - and the
+    lookup runs inside each (group, partition) slice.  A slice whose first
+    rows have no predecessor inside it takes the last valid row of the
+    group's earlier slices from a table with one row per (group, partition).
     """
-    ordered = Window.partitionBy(group).orderBy(order)
-    df = df.withColumn("_order_rank", F.dense_rank().over(ordered))
-    earlier = (Window.partitionBy(group).orderBy("_order_rank")
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = F.when(valid, F.struct(F.col(order).alias("_o"), *[F.col(v) for v in values]))
+    sliced = (df.withColumn("_grp", group)
+                .repartitionByRange(n, F.col("_grp"), F.col(order))
+                .withColumn("_slice", F.spark_partition_id())
+                .withColumn("_valid_row", packed))
+    in_slice = Window.partitionBy("_grp", "_slice").orderBy(order)
+    sliced = sliced.withColumn("_order_rank", F.dense_rank().over(in_slice))
+    earlier = (Window.partitionBy("_grp", "_slice").orderBy("_order_rank")
                .rangeBetween(Window.unboundedPreceding, -1))
-    picked = F.last(F.when(valid, F.struct(*[F.col(v) for v in values])), ignorenulls=True)
-    df = df.withColumn("_prev", picked.over(earlier))
+    sliced = sliced.withColumn("_local_prev", F.last("_valid_row", ignorenulls=True).over(earlier))
+    # Last valid row of each (group, slice): at most one row per group and partition.
+    tails = sliced.groupBy("_grp", "_slice").agg(F.max("_valid_row").alias("_tail"))
+    before = (Window.partitionBy("_grp").orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = tails.select("_grp", "_slice",
+                         F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    out = sliced.join(carry, ["_grp", "_slice"], "left")
+    prev = F.coalesce(F.col("_local_prev"), F.col("_carry"))
     for v in values:
-        df = df.withColumn(f"_prev_{v}", F.col(f"_prev.{v}"))
-    return df.drop("_prev", "_order_rank")
+        out = out.withColumn(f"_prev_{v}", prev.getField(v))
+    return out.drop("_grp", "_slice", "_valid_row", "_order_rank", "_local_prev", "_carry")
 
 
 def fill_running_mean(df: DataFrame, columns: Sequence[str], group: Column,

@@ -164,3 +164,23 @@ def test_realign_round_trip_with_nulls(spark):
     back2 = realign_columns(_shift(df2, COMPETITOR_STORE_FILE_COLUMNS, COMPETITOR_STORE_LOAD_COLUMNS),
                             COMPETITOR_STORE_FILE_COLUMNS, COMPETITOR_STORE_LOAD_COLUMNS)
     assert sorted(map(tuple, back2.collect())) == sorted(rows2)
+
+
+def test_predecessor_lookup_matches_brute_force_with_a_hot_group(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        g = "hot" if i % 3 else rnd.choice(["a", "b", "c"])      # two thirds in one group
+        oid = f"{rnd.randint(0, 400):04d}"                         # repeated order values
+        val = rnd.randint(0, 99) if rnd.random() < 0.7 else None
+        rows.append((i, g, oid, val))
+    df = spark.createDataFrame(rows, "i int, g string, o string, v int")
+    out = fill_from_predecessor(df, F.col("g"), "o", F.col("v").isNotNull(), ["v"], partitions=7)
+    got = {r.i: r._prev_v for r in out.collect()}
+    for i, g, oid, _ in rows:
+        earlier = [(o2, v2) for _, g2, o2, v2 in rows if g2 == g and o2 < oid and v2 is not None]
+        if not earlier:
+            assert got[i] is None
+        else:
+            best = max(o2 for o2, _ in earlier)
+            assert got[i] in {v2 for o2, v2 in earlier if o2 == best}
