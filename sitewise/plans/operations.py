@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sitewise.functions.parse import is_blank, parse_timestamp, to_double, trim_ws
-from sitewise.operators.ranking import rank_within, top_k
+from sitewise.operators.ranking import global_row_number, top_k
 from sitewise.operators.shares import value_shares
 from sitewise.plans.silver import DEFAULT_AS_OF
 
@@ -73,7 +73,7 @@ def cashier_performance(pos: DataFrame) -> DataFrame:
               .groupBy("staff_id")
               .agg(F.min_by("shift", F.struct(-F.col("n"), F.col("shift"))).alias("modal_shift")))
     df = cashier_stats(pos).join(shifts, "staff_id", "left")
-    df = rank_within(df, "rank", [F.col("transactions").desc(), F.col("staff_id").asc()])
+    df = global_row_number(df, [F.col("transactions").desc(), F.col("staff_id").asc()], "rank")
     return df.select("staff_id", "transactions", "total_sales", "modal_shift",
                      F.col("rank").cast("int"))
 
@@ -215,8 +215,8 @@ def employee_workload(raw_shifts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("shifts"),
         F.sum(to_double("hours_worked")).alias("total_hours"),
         F.sum(to_double("overtime_hours")).alias("total_overtime"))
-    df = rank_within(df, "busy_rank", [F.col("total_hours").desc_nulls_last(),
-                                       F.col("employee_id").asc()])
+    df = global_row_number(df, [F.col("total_hours").desc_nulls_last(),
+                                F.col("employee_id").asc()], "busy_rank")
     return df.select("employee_id", F.col("shifts").cast("bigint"), "total_hours",
                      "total_overtime", F.col("busy_rank").cast("int"))
 
