@@ -8,12 +8,18 @@ collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sitewise.operators import anonymous
 from sitewise.plans import analysis as an
 from sitewise.plans import mart_queries as mq
-from sitewise.plans import marts, operations as ops, quality as dq, silver
-from sitewise.sources.raw import read_raw
+from sitewise.plans import marts, operations as ops, pipeline, quality as dq, silver
+from sitewise.sources import bronze as bronze_io
+from sitewise.sources import csv_export
+from sitewise.sources.raw import RAW_TABLES, read_raw
+from sitewise.sources.store import VersionedStore, warehouse_dir
 
 AS_OF = silver.DEFAULT_AS_OF
 
@@ -488,69 +494,53 @@ def defect_census(spark, root):
 
 def _area(spark, root: str, name: str) -> str:
     """A folder of the warehouse for this input folder and job family."""
-    import hashlib
-
-    from sitewise.sources.store import warehouse_dir
     key = hashlib.sha256(root.encode()).hexdigest()[:12]
     return f"{warehouse_dir(spark)}/{key}/{name}"
 
 
 def _tables(spark, root):
-    from sitewise.sources.raw import RAW_TABLES
     return {t: raw(spark, root, t) for t in RAW_TABLES}
 
 
-def load_bronze(spark, root):
-    from sitewise.sources.bronze import load_bronze as run
-    return run(spark, root, _area(spark, root, "bronze"))
-
-
 def _ensure_bronze(spark, root) -> str:
-    from sitewise.sources.bronze import load_bronze as run
-    from sitewise.sources.store import VersionedStore
     bronze = _area(spark, root, "bronze")
     if VersionedStore(spark, bronze).current() is None:
-        run(spark, root, bronze)
+        bronze_io.load_bronze(spark, root, bronze)
     return bronze
 
 
+def load_bronze(spark, root):
+    return bronze_io.load_bronze(spark, root, _area(spark, root, "bronze"))
+
+
 def load_silver(spark, root):
-    from sitewise.plans.pipeline import load_silver as run
-    return run(spark, _ensure_bronze(spark, root), _area(spark, root, "silver"), AS_OF)
+    return pipeline.load_silver(spark, _ensure_bronze(spark, root), _area(spark, root, "silver"), AS_OF)
 
 
 def refresh_gold(spark, root):
-    from sitewise.plans.pipeline import load_silver as build_silver
-    from sitewise.plans.pipeline import refresh_gold as run
-    from sitewise.sources.store import VersionedStore
     silver_root = _area(spark, root, "silver")
     if VersionedStore(spark, silver_root).current() is None:
-        build_silver(spark, _ensure_bronze(spark, root), silver_root, AS_OF)
-    return run(spark, silver_root, _area(spark, root, "gold"), AS_OF)
+        pipeline.load_silver(spark, _ensure_bronze(spark, root), silver_root, AS_OF)
+    return pipeline.refresh_gold(spark, silver_root, _area(spark, root, "gold"), AS_OF)
 
 
 def full_refresh(spark, root):
-    from sitewise.plans.pipeline import full_refresh as run
-    return run(spark, root, _area(spark, root, "full_refresh"), AS_OF)
+    return pipeline.full_refresh(spark, root, _area(spark, root, "full_refresh"), AS_OF)
 
 
 def load_summary(spark, root):
-    from sitewise.sources.bronze import load_summary as run
-    return run(_tables(spark, root))
+    return bronze_io.load_summary(_tables(spark, root))
 
 
 def profile_layer(spark, root):
-    from sitewise.sources.bronze import profile_layer as run
-    return run(_tables(spark, root))
+    return bronze_io.profile_layer(_tables(spark, root))
 
 
 def export_csv(spark, root):
-    from sitewise.sources.csv_export import export_csv as run, read_export
     path = _area(spark, root, "exports/pos")
-    run(raw(spark, root, "pos"), path)
-    return read_export(spark, path)
+    csv_export.export_csv(raw(spark, root, "pos"), path)
+    return csv_export.read_export(spark, path)
 
 
 def cap_anonymous_share(spark, root):
-    from sitewise.operators.anonymous import cap_anonymous_share as run
-    return run(clean_pos(spark, root))
+    return anonymous.cap_anonymous_share(clean_pos(spark, root))

@@ -203,3 +203,5 @@ def test_marts_on_sample_data_have_unique_keys(spark, small):
     total = t["pos"].agg(F.sum("final_price_kes")).first()[0]
     by_month = marts.store_monthly(t["pos"], t["stores"]).agg(F.sum("monthly_revenue")).first()[0]
     assert by_month == total
+    for df in [cv, dc, *t.values()]:
+        df.unpersist()

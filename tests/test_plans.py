@@ -15,6 +15,7 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduc
 
 
 def plan_text(df) -> str:
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
