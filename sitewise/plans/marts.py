@@ -253,9 +253,12 @@ def store_performance(pos: DataFrame, stores: DataFrame, competitor_stores: Data
                      F.sum(F.when(has_cv, F.col("lines")))).alias("avg_customer_value"),
         F.try_divide(F.sum(F.when(has_cv, F.col("lines") * F.col("premium"))),
                      F.sum(F.when(has_cv, F.col("lines")))).alias("premium_customer_ratio"))
-    txs = ident.groupBy("store_id").agg(F.countDistinct("transaction_id").alias("total_transactions"))
-    opened = pos.groupBy("store_id").agg(F.min("transaction_date").alias("first_sale"))
-    df = (per_store.join(txs, "store_id").join(opened, "store_id", "left")
+    known = F.col("customer_id").isNotNull() & (F.col("customer_id") != ANONYMOUS)
+    # One pass over all lines: the first sale counts every line, transactions only identified ones.
+    per_store_all = pos.groupBy("store_id").agg(
+        F.min("transaction_date").alias("first_sale"),
+        F.countDistinct(F.when(known, F.col("transaction_id"))).alias("total_transactions"))
+    df = (per_store.join(per_store_all, "store_id")
           .join(stores.select("store_id", "store_name", "county",
                               F.col("format").alias("store_format"), "size_sqm"),
                 "store_id", "inner")
