@@ -9,6 +9,7 @@ marts that read another mart read it as written (rounded).
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -20,6 +21,11 @@ from sitewise.plans.silver import DEFAULT_AS_OF
 ANONYMOUS = "ANONYMOUS"
 
 
+def dec(value: str) -> Column:
+    """An exact decimal literal (a Python float literal would make the arithmetic double)."""
+    return F.lit(Decimal(value))
+
+
 def _ratio(cond: Column) -> Column:
     """Share of rows where ``cond`` holds (null counts as not holding)."""
     return F.avg(F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -104,7 +110,7 @@ def customer_value(pos: DataFrame, crm: DataFrame, as_of: dt.date = DEFAULT_AS_O
         F.col("cash_ratio").cast("decimal(5,2)").alias("cash_ratio"),
         F.col("card_ratio").cast("decimal(5,2)").alias("card_ratio"),
         r.alias("recency_score"), f.alias("frequency_score"), m.alias("monetary_score"),
-        (F.lit(20) * (F.lit(0.3) * r + F.lit(0.3) * f + F.lit(0.4) * m))
+        (F.lit(20) * (dec("0.3") * r + dec("0.3") * f + dec("0.4") * m))
         .cast("decimal(5,2)").alias("customer_value_score"),
         tier.alias("value_tier"),
         (F.col("days_since_last_purchase") > 90).alias("churn_risk_flag"),
@@ -161,17 +167,17 @@ def dim_county(counties: DataFrame, economic: DataFrame, stores: DataFrame,
     pop = F.col("population_2023")
     store_density = _div0(F.lit(100000) * n_stores, pop)
     saturation = _div0(n_rivals, n_stores)
-    infra = F.lit(10) * (F.lit(0.4) * F.col("road_infrastructure_score")
-                         + F.lit(0.3) * F.col("internet_penetration")
-                         + F.lit(0.3) * F.col("public_transport_score"))
-    attract = F.lit(0.25) * (F.col("population_density_psqkm") / F.lit(50)
+    infra = F.lit(10) * (dec("0.4") * F.col("road_infrastructure_score")
+                         + dec("0.3") * F.col("internet_penetration")
+                         + dec("0.3") * F.col("public_transport_score"))
+    attract = dec("0.25") * (F.col("population_density_psqkm") / F.lit(50)
                              + F.col("urbanization_rate")
                              + F.least(F.col("avg_household_income_kes") / F.lit(2000), F.lit(100))
                              + avg_score)
-    ready = F.lit(0.6) * infra + F.lit(0.4) * F.col("urbanization_rate")
-    risk = (F.col("latest_inflation_rate") + F.lit(0.6) * F.col("latest_unemployment_rate")
+    ready = dec("0.6") * infra + dec("0.4") * F.col("urbanization_rate")
+    risk = (F.col("latest_inflation_rate") + dec("0.6") * F.col("latest_unemployment_rate")
             + F.lit(20) * churn)
-    final = F.lit(0.4) * attract + F.lit(0.4) * ready - F.lit(0.2) * risk
+    final = dec("0.4") * attract + dec("0.4") * ready - dec("0.2") * risk
     priority = F.when(attract > 70, "High").when(attract >= 40, "Medium").otherwise("Low")
     premium = ((F.col("avg_household_income_kes") >= 80000) & (hv_ratio >= 0.25)
                & (saturation < 3))
@@ -323,13 +329,13 @@ def location_scoring(locations: DataFrame, dc: DataFrame, competitor_stores: Dat
     df = (locations.withColumn("ckey", county_key("county"))
           .join(county, "ckey", "left").join(rivals_per_county(competitor_stores), "ckey", "left"))
     rivals = F.coalesce(F.col("rival_stores"), F.lit(0))
-    site = (F.lit(0.3) * F.col("visibility_score") * score_scale
-            + F.lit(0.3) * F.col("accessibility_score") * score_scale
-            + F.lit(0.4) * F.least(F.lit(5) * F.col("parking_capacity"), F.lit(100)))
+    site = (dec("0.3") * F.col("visibility_score") * score_scale
+            + dec("0.3") * F.col("accessibility_score") * score_scale
+            + dec("0.4") * F.least(F.lit(5) * F.col("parking_capacity"), F.lit(100)))
     market = F.col("_attract")
     competition = (F.when(rivals >= 5, 0).when(rivals >= 3, 20)
                    .when(rivals >= 1, 40).otherwise(80))
-    overall = F.lit(0.4) * site + F.lit(0.4) * market + F.lit(0.2) * competition
+    overall = dec("0.4") * site + dec("0.4") * market + dec("0.2") * competition
     rec = (F.when((site > 70) & (market > 70) & (competition > 60), "Recommended")
             .when((site > 50) & (market > 60) & (competition > 40), "Consider")
             .otherwise("Not Recommended"))
@@ -387,15 +393,15 @@ def market_gap(dc: DataFrame, pos: DataFrame) -> DataFrame:
     rivals100k = _div0(F.lit(100000) * rivals, pop)
     penetration = _div0(F.lit(100) * customers, pop)
     gap = F.greatest(F.lit(2) - per100k, F.lit(0))
-    pen_gap = (F.lit(0.3) * pop - customers).cast("bigint")
-    potential = F.lit(0.05) * pop * F.col("avg_household_income_kes")
+    pen_gap = (dec("0.3") * pop - customers).cast("bigint")
+    potential = dec("0.05") * pop * F.col("avg_household_income_kes")
     intensity = (F.when(rivals == 0, "Low").when(rivals <= stores, "Moderate").otherwise("High"))
     saturation = (F.when(per100k > 5, 100).when(per100k > 3, 80).when(per100k > 2, 60)
                   .when(per100k > 1, 40).when(per100k > 0, 20).otherwise(0))
     attract = F.col("market_attractiveness_score")
     opportunity = (F.lit(15) * gap
                    + F.try_divide(F.lit(3000) * F.greatest(pen_gap, F.lit(0)), pop)
-                   + F.lit(0.25) * attract
+                   + dec("0.25") * attract
                    + F.when(intensity == "Low", 15).when(intensity == "Moderate", 7.5)
                    .otherwise(0))
     action = (F.when((gap > 1) & (pen_gap > 10000), "High Priority - Open New Store")
@@ -474,14 +480,15 @@ def competitive_intensity(dc: DataFrame, competitor_stores: DataFrame,
     per100k = _div0(F.lit(100000) * ours, pop).cast("decimal(10,4)")
     rivals100k = _div0(F.lit(100000) * rivals, pop).cast("decimal(10,4)")
     size = F.coalesce(F.col("avg_competitor_size"), F.lit(0))
-    intensity = (F.lit(0.3) * F.least(rivals100k, F.lit(100))
+    intensity = (dec("0.3") * F.least(rivals100k, F.lit(100))
                  + F.lit(2) * F.least(F.coalesce(F.col("named_chains"), F.lit(0)), F.lit(10))
                  + F.when(size > 300, 10).when(size > 200, 6).when(size > 100, 3).otherwise(0)
                  + F.when(share < 30, 30).when(share < 50, 20).when(share < 70, 10)
                  .otherwise(0)).cast("decimal(18,2)")
     level = (F.when(intensity > 80, "Very High").when(intensity > 60, "High")
              .when(intensity > 40, "Moderate").otherwise("Low"))
-    barrier = F.lit(0.6) * intensity + F.lit(40) * hhi
+    # The barrier uses the index as reported, to four places.
+    barrier = dec("0.6") * intensity + F.lit(40) * hhi.cast("decimal(5,4)")
     strategy = (F.when(intensity > 80, "Avoid - High Competition")
                  .when((intensity > 60) & (share < 20), "Defend - Strong Competition")
                  .when((intensity > 40) & (share > 50), "Expand - Dominant Position")

@@ -209,8 +209,7 @@ l0 AS (
   LEFT JOIN dim_county d ON lower(trim(d.county_name)) = l.ckey
   LEFT JOIN rival_rev r ON r.ckey = l.ckey),
 l1 AS (
-  SELECT *, 0.3::DOUBLE * visibility_score + 0.3::DOUBLE * accessibility_score
-            + 0.4::DOUBLE * least(5 * parking_capacity, 100) AS site,
+  SELECT *, 0.3 * visibility_score + 0.3 * accessibility_score + 0.4 * least(5 * parking_capacity, 100) AS site,
          CASE WHEN rivals >= 5 THEN 0 WHEN rivals >= 3 THEN 20 WHEN rivals >= 1 THEN 40 ELSE 80 END AS competition
   FROM l0),
 location_scoring AS (
@@ -220,9 +219,9 @@ location_scoring AS (
          county_population, county_income_kes, county_unemployment_rate, county_store_count, county_competitor_density,
          CAST(market AS DECIMAL(5,2)) AS county_market_score, CAST(rivals AS INTEGER) AS nearby_competitors,
          CAST(mean_rev AS DECIMAL(18,2)) AS avg_competitor_revenue,
-         CAST(CAST(site AS VARCHAR) AS DECIMAL(18,2)) AS site_quality_score, CAST(market AS DECIMAL(18,2)) AS market_potential_score,
+         CAST(site AS DECIMAL(18,2)) AS site_quality_score, CAST(market AS DECIMAL(18,2)) AS market_potential_score,
          CAST(competition AS DECIMAL(18,2)) AS competition_score,
-         CAST(CAST(0.4::DOUBLE * site + 0.4::DOUBLE * CAST(market AS DOUBLE) + 0.2::DOUBLE * competition AS VARCHAR) AS DECIMAL(18,2)) AS overall_location_score,
+         CAST(0.4 * site + 0.4 * market + 0.2 * competition AS DECIMAL(18,2)) AS overall_location_score,
          CASE WHEN site > 70 AND market > 70 AND competition > 60 THEN 'Recommended'
               WHEN site > 50 AND market > 60 AND competition > 40 THEN 'Consider' ELSE 'Not Recommended' END AS recommendation,
          CASE WHEN county_income_kes > 150000 AND property_size_sqm > 500 THEN 'Supermarket'
