@@ -6,12 +6,17 @@ production parameters and reduces the operator's output to comparable columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewise.llm.decontamination import find_benchmarks
 from sitewise.llm.line_dedup import dedup_lines
 from sitewise.llm.mixing import mix_sources
+from sitewise.llm.personal_data import BASE_KINDS, find_personal_data, listed
 from sitewise.llm.simhash import hex_digits, near_duplicates
+from sitewise.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,12 +28,42 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2.0)
 
 
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 2048 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files, by default TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = count_tokens(_table(spark, folder, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts per base kind, all spans, and a digest of the base ones."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def deduped_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per document, how many go as shared ones, and a digest of the rest."""
     kept = dedup_lines(_table(spark, folder, "documents").select("doc_id", "text"), least_chars=20, least_docs=3)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document inside passages of benchmark items, and a digest of the items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_benchmarks(docs, _table(spark, folder, "benchmark"), window=10)
+    hit = F.aggregate("benchmark_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select(
+        "doc_id", F.col("benchmark_words").alias("n_words"), hit.alias("n_hit"),
+        F.size("benchmark_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("benchmark_items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest doc_id it is linked to."""
     linked = near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
