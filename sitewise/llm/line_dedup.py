@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewise.llm.shared import WHITE_SPACE, lower_ascii
+from sitewise.llm.shared import WHITE_SPACE, lower_ascii, written
 
 BITS = 64
 
@@ -14,28 +14,26 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _hashed(docs: DataFrame, line: Column) -> DataFrame:
-    """Two independent 64-bit hashes stand for a line: one alone would collide among trillions."""
-    return docs.withColumns({"h1": F.xxhash64(line), "h2": F.xxhash64(F.lit(1), line)})
-
-
 def _copy(text: Column) -> Column:
     """With doc_id this names a row; equal rows get, and need, the same bitmap."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) -> DataFrame:
-    """Hashes of the lines found in ``least_docs`` documents or more, and the largest doc_id holding each.
+def ordered_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
+    """One row per line and document that holds it, with the positions, in range order.
 
-    Each document names a line once, so counting rows counts documents, and
-    the copies of a common line are summed before the shuffle.
+    Ranges run over hash, document and row, so a line that is everywhere spreads
+    over many of them while each rarer line stays in one.  Two independent
+    64-bit hashes stand for a line: one alone would collide among trillions.
     """
-    line = F.col("line")
-    distinct = F.array_distinct(F.transform(_lines(lower_ascii(F.col("text"))), lambda x: F.btrim(x, F.lit(WHITE_SPACE))))
-    lines = docs.select("doc_id", F.explode(distinct).alias("line")).where(F.char_length(line) >= least_chars)
-    return (_hashed(lines, line).groupBy("h1", "h2")
-            .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-            .where(F.col("n_docs") >= least_docs).select("h1", "h2", "keeper"))
+    line = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
+    order = ["h1", "h2", "doc_id", "copy"]
+    placed = (docs.select("doc_id", _copy(F.col("text")).alias("copy"),
+                          F.posexplode(_lines(lower_ascii(F.col("text")))).alias("pos", "line"))
+              .where(F.char_length(line) >= least_chars)
+              .select(F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"), "doc_id", "copy", "pos"))
+    return written(placed.repartitionByRange(*order).groupBy(*order).agg(F.sort_array(F.collect_list("pos")).alias("places"))
+                   .sortWithinPartitions(*order), "ordered-lines")
 
 
 def keep_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) -> DataFrame:
@@ -45,12 +43,14 @@ def keep_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) ->
     without such lines are left out, so a document that loses nothing has no
     row here.  Lines are compared without white space at the ends and with A-Z
     in lower case; shorter ones than ``least_chars`` code points always stay.
+    The rows of a line lie together, so each task sums them to one row before
+    the shuffle that finds its holder with the largest doc_id.
     """
-    line = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
-    placed = (docs.select("doc_id", _copy(F.col("text")).alias("copy"), F.posexplode(_lines(lower_ascii(F.col("text")))).alias("pos", "line"))
-              .where(F.char_length(line) >= least_chars))
-    gone = (_hashed(placed, line).drop("line").join(shared_lines(docs, least_chars, least_docs), ["h1", "h2"])
-            .where(~F.col("doc_id").eqNullSafe(F.col("keeper"))))
+    ordered = ordered_lines(docs, least_chars)
+    holders = ordered.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+    common = written(holders.where(F.col("n_docs") >= least_docs).select("h1", "h2", "keeper"), "common-lines")
+    gone = (ordered.join(common, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+            .select("doc_id", "copy", F.explode("places").alias("pos")))
     bit = F.expr(f"shiftleft(1L, pos % {BITS})")
     return (gone.groupBy("doc_id", "copy", F.floor(F.col("pos") / BITS).cast("int").alias("block"))
             .agg(F.bit_or(bit).alias("bits"))
@@ -61,9 +61,9 @@ def keep_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) ->
 def dedup_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) -> DataFrame:
     """All columns of ``docs`` with the kept lines as text, and n_lines and n_dropped.
 
-    A null text counts as one empty line and becomes an empty text.  Rows with
-    the same doc_id count as separate documents; a document without an id keeps
-    a shared line only if no holder has one.
+    A null text counts as one empty line and becomes an empty text.  Equal rows
+    count as one document, rows that share only the doc_id as several; one
+    without an id keeps a common line only if no holder has an id.
     """
     bitmaps = keep_bitmaps(docs, least_chars, least_docs).select(
         F.col("doc_id").alias("_line_dedup_id"), F.col("copy").alias("_line_dedup_copy"),
