@@ -15,14 +15,22 @@ from sitewise.llm.decontamination import find_benchmarks
 from sitewise.llm.line_dedup import dedup_lines
 from sitewise.llm.mixing import mix_sources
 from sitewise.llm.personal_data import BASE_KINDS, find_personal_data, listed
+from sitewise.llm.quality_classifier import score_quality
+from sitewise.llm.quality_rules import judge_quality
 from sitewise.llm.simhash import hex_digits, near_duplicates
 from sitewise.llm.token_counts import count_tokens
+from sitewise.llm.toxicity import held_out, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of the documents that are not held out."""
+    return _table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
     return mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2.0)
@@ -47,12 +55,36 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document's words, symbols and repetition, and whether the rules keep it."""
+    return judge_quality(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def deduped_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per document, how many go as shared ones, and a digest of the rest."""
     kept = dedup_lines(_table(spark, folder, "documents").select("doc_id", "text"), least_chars=20, least_docs=3)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _judged(scores: DataFrame, score: str, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col(score).alias("score"),
+                         (F.col(score) >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, learned from trusted good documents and all texts."""
+    good = learning_labels(spark, folder).where("quality = 1")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return _judged(score_quality(docs, good), "quality_score", 0.7)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How surely each document is toxic."""
+    docs = _table(spark, folder, "documents")
+    return _judged(score_toxicity(docs, learning_labels(spark, folder)), "toxicity_score", 0.3)
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document inside passages of benchmark items, and a digest of the items."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
