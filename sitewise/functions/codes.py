@@ -80,13 +80,13 @@ def overtime(flag: str | Column, salary: str | Column) -> Column:
     """Overtime pay as DECIMAL(18,2).
 
     Yes-like gives 10% of the parsed salary before its bounds (0 when the
-    salary does not parse); No-like or 'NONE' gives 0; other text is parsed as
+    salary does not parse or the result does not fit); No-like or 'NONE' gives 0; other text is parsed as
     money.
     """
     flag = col(flag)
     key = F.upper(trim_ws(F.coalesce(flag, F.lit(""))))
     tenth = F.round(F.coalesce(money_value(salary), F.lit(0)) * F.lit(0.10), 2)
-    return (F.when(key.isin(YES_WORDS), tenth.cast("decimal(18,2)"))
+    return (F.when(key.isin(YES_WORDS), F.coalesce(tenth.try_cast("decimal(18,2)"), F.lit(0)))
             .when(key.isin(NO_WORDS + ["NONE"]), F.lit(0).cast("decimal(18,2)"))
             .otherwise(money(flag))).cast("decimal(18,2)")
 
@@ -96,7 +96,7 @@ def shift_hours(c: str | Column, wrap_midnight: bool = False) -> Column:
 
     'HH:mm-HH:mm' gives the minutes between the two times divided by 60 (an
     overnight range is negative unless ``wrap_midnight``); a plain number is
-    kept; anything else gives 8.
+    kept if it is below 1000; anything else gives 8.
     """
     t = trim_ws(col(c))
     pattern = r"^([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?-([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?$"
@@ -108,11 +108,11 @@ def shift_hours(c: str | Column, wrap_midnight: bool = False) -> Column:
     minutes = (h2 * 60 + m2) - (h1 * 60 + m1)
     if wrap_midnight:
         minutes = F.when(minutes < 0, minutes + 1440).otherwise(minutes)
-    number = to_decimal(squeeze(c), 10, 4)
+    number = to_decimal(squeeze(c), 10, 4).try_cast("decimal(5,2)")
     ranged = (minutes.cast("decimal(10,2)") / F.lit(60)).cast("decimal(5,2)")
     return (F.when(valid, ranged)
             .when(t.rlike(r".*-.*:.*|.*:.*-.*"), F.lit(8).cast("decimal(5,2)"))
-            .when(number.isNotNull(), number.cast("decimal(5,2)"))
+            .when(number.isNotNull(), number)
             .otherwise(F.lit(8).cast("decimal(5,2)"))).cast("decimal(5,2)")
 
 

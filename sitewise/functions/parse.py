@@ -50,8 +50,8 @@ def to_int(c: str | Column, kind: str = "int") -> Column:
 
 
 def to_double(c: str | Column) -> Column:
-    """Parse plain decimal text as a double after removing spaces and line breaks."""
-    s = squeeze(c)
+    """Parse plain decimal text as a double after trimming both ends."""
+    s = trim_ws(c)
     return F.when(is_decimal_text(s), s.try_cast("double"))
 
 
@@ -85,14 +85,14 @@ def number_or(c: str | Column, default, precision: int, scale: int,
 
 def int_or(c: str | Column, default: int, low: int | None = None,
            high: int | None = None, strip: str = "squeeze") -> Column:
-    """Parse integer text, use ``default`` on failure, hold within bounds, as INT."""
+    """Parse integer text, hold within bounds, as INT; ``default`` if it fails or does not fit."""
     text = squeeze(c) if strip == "squeeze" else trim_ws(c)
     value = F.coalesce(to_int(text, "bigint"), F.lit(default).cast("bigint"))
     if low is not None:
         value = F.greatest(value, F.lit(low).cast("bigint"))
     if high is not None:
         value = F.least(value, F.lit(high).cast("bigint"))
-    return value.cast("int")
+    return F.coalesce(value.try_cast("int"), F.lit(default))
 
 
 def money(c: str | Column, negative_to_zero: bool = True) -> Column:
@@ -111,9 +111,12 @@ def money(c: str | Column, negative_to_zero: bool = True) -> Column:
     return value.cast("decimal(18,2)")
 
 
-def money_value(c: str | Column) -> Column:
-    """Money text parsed to DECIMAL(38,10) without defaults or bounds (null if unparseable)."""
-    text = F.regexp_replace(col(c), r"(?i)ksh|kes", "")
+def money_value(c: str | Column, currency: str = "ksh|kes") -> Column:
+    """Money text parsed to DECIMAL(38,10) without defaults or bounds (null if unparseable).
+
+    ``currency`` lists the currency words that may stand in it, in any case.
+    """
+    text = F.regexp_replace(col(c), f"(?i){currency}", "")
     text = F.regexp_replace(text, r"[, \r\n]", "")
     return to_decimal(text)
 

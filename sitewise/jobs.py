@@ -19,7 +19,7 @@ from sitewise.plans import marts, operations as ops, pipeline, quality as dq, si
 from sitewise.sources import bronze as bronze_io
 from sitewise.sources import csv_export
 from sitewise.sources.raw import RAW_TABLES, read_raw
-from sitewise.sources.store import VersionedStore, warehouse_dir
+from sitewise.sources.store import VersionedStore, input_signature, warehouse_dir
 
 AS_OF = silver.DEFAULT_AS_OF
 
@@ -493,8 +493,8 @@ def defect_census(spark, root):
 # ------------------------------------------------------- loads, exports, repairs
 
 def _area(spark, root: str, name: str) -> str:
-    """A folder of the warehouse for this input folder and job family."""
-    key = hashlib.sha256(root.encode()).hexdigest()[:12]
+    """A folder of the warehouse for the present files of this input folder and job family."""
+    key = hashlib.sha256(f"{root}|{input_signature(spark, root)}".encode()).hexdigest()[:12]
     return f"{warehouse_dir(spark)}/{key}/{name}"
 
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from sitewise.session import checkpoint_dir
+
 
 def fill_from_group(df: DataFrame, column: str, key: str) -> DataFrame:
     """A null value takes the greatest value of its group (repeats included)."""
@@ -38,14 +40,18 @@ def fill_from_predecessor(df: DataFrame, group: Column, order: str, valid: Colum
     lookup runs inside each (group, partition) slice.  A slice whose first
     rows have no predecessor inside it takes the last valid row of the
     group's earlier slices from a table with one row per (group, partition).
+    The slices are checkpointed: planned twice, they would be sampled twice,
+    with other boundaries each time.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = F.when(valid, F.struct(F.col(order).alias("_o"), *[F.col(v) for v in values]))
     sliced = (df.withColumn("_grp", group)
                 .repartitionByRange(n, F.col("_grp"), F.col(order))
                 .withColumn("_slice", F.spark_partition_id())
-                .withColumn("_valid_row", packed))
+                .withColumn("_valid_row", packed)
+                .checkpoint(eager=True))
     in_slice = Window.partitionBy("_grp", "_slice").orderBy(order)
     sliced = sliced.withColumn("_order_rank", F.dense_rank().over(in_slice))
     earlier = (Window.partitionBy("_grp", "_slice").orderBy("_order_rank")

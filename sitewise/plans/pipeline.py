@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitewise.plans import marts, quality, silver
 from sitewise.sources.bronze import load_bronze
-from sitewise.sources.store import VersionedStore, exists, new_run_id, read_text, write_text
+from sitewise.sources.store import VersionedStore, exists, input_signature, new_run_id, read_text, write_text
 
 # Silver tables in build order: parents before the tables that reference them.
 SILVER_ORDER = ["stores", "competitors", "products", "crm", "hr", "gis_counties",
@@ -102,11 +102,11 @@ def full_refresh(spark: SparkSession, source_root: str, warehouse: str,
     """Raw extracts to bronze, silver and gold in one job that resumes after a stop.
 
     Each finished stage leaves a record under ``<warehouse>/_jobs/<key>/``,
-    where the key identifies the input and ``as_of``.  A restart with the
-    same input skips recorded stages and resumes at the first unfinished
+    where the key identifies the input files and ``as_of``.  A restart with the
+    same files skips recorded stages and resumes at the first unfinished
     one; a failed stage leaves the outputs of earlier runs readable.
     """
-    key = hashlib.sha256(f"{source_root}|{as_of}".encode()).hexdigest()[:16]
+    key = hashlib.sha256(f"{source_root}|{input_signature(spark, source_root)}|{as_of}".encode()).hexdigest()[:16]
     state = f"{warehouse}/_jobs/full_refresh-{key}"
     bronze_root, silver_root, gold_root = (f"{warehouse}/{n}" for n in ("bronze", "silver", "gold"))
     stages = [

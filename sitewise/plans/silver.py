@@ -310,7 +310,7 @@ def clean_competitor_stores(raw: DataFrame, load_ts=None) -> DataFrame:
     df = drop_marked_duplicates(raw, "store_id", "contains")
     size_text = trim_ws("store_size_sqm")
     size = to_int(size_text)
-    revenue = money_value("estimated_monthly_revenue_kes")
+    revenue = money_value("estimated_monthly_revenue_kes", currency="ksh")
     return df.select(
         trimmed_or("store_id", "").alias("store_id"),
         trimmed_or("competitor_id", "").alias("competitor_id"),

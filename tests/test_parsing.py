@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewise.functions import codes
-from sitewise.functions.parse import int_or, money, number_or, parse_date, sentence_case
+from sitewise.functions.parse import int_or, money, number_or, parse_date, sentence_case, to_double
 
 D = decimal.Decimal
 
@@ -87,3 +87,8 @@ def test_shift_hours(spark):
                                       ("flexible", "other"), (None, "other")])
 def test_shift_format_class(spark, text, cls):
     assert one_col(spark, [text], codes.shift_format_class) == [cls]
+
+
+def test_numbers_are_trimmed_but_not_joined(spark):
+    df = spark.createDataFrame([(" 12\r\n",), ("1 2",)], "v string")
+    assert [r.d for r in df.select(to_double("v").alias("d")).collect()] == [12.0, None]

@@ -9,7 +9,7 @@ from sitewise.plans.pipeline import full_refresh, load_silver, refresh_gold
 from sitewise.sources.bronze import load_bronze, load_summary, profile_layer
 from sitewise.sources.csv_export import export_csv, read_export
 from sitewise.sources.raw import RAW_TABLES, read_raw
-from sitewise.sources.store import VersionedStore, list_names
+from sitewise.sources.store import VersionedStore, input_signature, list_names
 
 
 def test_bronze_silver_gold_publish_and_counts(spark, small, scratch):
@@ -123,3 +123,21 @@ def test_export_job_reads_back_the_table(spark, small):
     raw = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in raw.columns])
     assert back.columns == raw.columns
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_failed_write_of_an_optional_table_stops_the_load(spark, small, scratch):
+    def failing(sp, root, name):
+        df = read_raw(sp, root, name)
+        return df.withColumn(df.columns[0], F.raise_error(F.lit("disk full")).cast("string")) if name == "products" else df
+
+    with pytest.raises(RuntimeError, match="products"):
+        load_bronze(spark, small, f"{scratch}/b", reader=failing)
+    assert VersionedStore(spark, f"{scratch}/b").current() is None
+
+
+def test_signature_changes_with_the_files(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/t")
+    before = input_signature(spark, scratch)
+    assert input_signature(spark, scratch) == before
+    spark.range(2).write.mode("append").parquet(f"{scratch}/t")
+    assert input_signature(spark, scratch) != before

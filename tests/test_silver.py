@@ -4,7 +4,7 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from sitewise.plans import silver
 from sitewise.sources.raw import RAW_COLUMNS
@@ -210,3 +210,40 @@ def test_silver_on_odd_tables_keeps_keys_unique(spark, data_root):
     raw_ids = jobs.raw(spark, odd, "pos").select("line_item_id").distinct().count()
     assert pos.count() == raw_ids
     assert pos.filter(F.col("transaction_ts").isNull() | (F.col("quantity") < 0)).count() == 0
+
+
+def test_clean_locations_fill_matches_a_window_on_a_large_county(spark):
+    n = 1_000_000
+    missing = F.xxhash64("id") % 3 == 0
+    raw = spark.range(n).select(
+        F.format_string("LOC-NYA-%07d", "id").alias("location_id"), F.lit("Nyamira").alias("county"),
+        F.when(missing, None).otherwise(F.format_string("%d.5", F.col("id") % 80)).alias("latitude"),
+        F.lit("36").alias("longitude"),
+        *[F.concat(F.lit(f"{c} "), F.col("id")).alias(c) for c in RAW_COLUMNS["gis_locations"]
+          if c not in ("location_id", "county", "latitude", "longitude")])
+    got = silver.clean_locations(raw).select(F.substring("location_id", -7, 7).cast("long").alias("id"), "latitude")
+    last = F.last(F.when(~missing, F.col("id") % 80 + 0.5), ignorenulls=True).over(
+        Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
+    want = spark.range(n).select("id", missing.alias("filled"), last.alias("earlier"))
+    filled = got.join(want, "id").where("filled and earlier is not null")
+    assert filled.count() > n / 4
+    assert filled.where(F.abs(F.col("latitude") - F.col("earlier")) > 0.01).count() == 0
+
+
+def test_values_too_large_for_a_column_take_the_default(spark):
+    huge = "3000000000"
+    crm = silver.clean_crm(raw_frame(spark, "crm", [dict(customer_id="CUST-1", purchase_frequency_monthly=huge)])).first()
+    assert crm.purchase_frequency_monthly == 0
+    economic = silver.clean_economic(raw_frame(spark, "economic", [
+        dict(county="Nyamira", year_month="2024-01", year="2024", month="1", new_business_registrations=huge)])).first()
+    assert economic.new_business_registrations == 0
+    hr = silver.clean_hr(raw_frame(spark, "hr", [
+        dict(employee_id="CS-2019-CAS-0412", salary="9" * 25, overtime="Yes", shift_hours="5000", hiredate="2019-01-01")])).first()
+    assert (hr.overtime, hr.shift_hours) == (0, 8)
+
+
+def test_rival_revenue_knows_only_one_currency_word(spark):
+    rows = [dict(store_id="A", estimated_monthly_revenue_kes="Ksh 45,000"),
+            dict(store_id="B", estimated_monthly_revenue_kes="KES 45000")]
+    got = silver.clean_competitor_stores(raw_frame(spark, "competitor_stores", rows)).collect()
+    assert {r.store_id: r.estimated_monthly_revenue_kes for r in got} == {"A": 45000, "B": 0}
