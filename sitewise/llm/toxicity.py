@@ -155,7 +155,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000
             scores = []
             for text in batch.column("text"):
                 words = set(_WORD.findall(restorer.restore(text.as_py() or "").lower()))
-                for word in words - known.keys():
+                for word in (w for w in words if w not in known):
                     known[word] = max(shares.get(term, 0.0) for term in terms_of(word))
                 scores.append(max(map(known.__getitem__, words), default=0.0))
             if len(known) > 200_000:
