@@ -19,17 +19,25 @@ from sitewise.llm.shared import written
 from sitewise.llm.simhash import near_duplicates
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with names that no operator uses for all columns but doc_id and text, in the same order."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"document_{k}" for k, c in enumerate(docs.columns)])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier doubts."""
     good = learning_labels(spark, folder).where("quality = 1")
-    return score_quality(docs, good).where("quality_score >= 0.7").select(docs.columns)
+    own = apart(docs)
+    return score_quality(own, good).where("quality_score >= 0.7").select(own.columns).toDF(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep each line that many documents share in one of them; documents left without words go."""
-    kept = dedup_lines(docs, least_chars=20, least_docs=3)
+    own = apart(docs)
+    kept = dedup_lines(own, least_chars=20, least_docs=3)
     return (kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+            .select(own.columns).toDF(*docs.columns)
+            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,21 +46,23 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Documents without an id cannot be told apart in later stages and go.
     """
     first = near_duplicates(docs, shingle=3, distance=3).where("doc_id = component_id").select("doc_id").distinct()
-    rows = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(first, "doc_id", "left_semi").withColumn("near_duplicate_row", F.row_number().over(rows))
-            .where("near_duplicate_row = 1").select(docs.columns))
+    rows = Window.partitionBy("doc_id").orderBy("text")
+    own = apart(docs)
+    return (own.join(first, "doc_id", "left_semi").withColumn("row", F.row_number().over(rows))
+            .where("row = 1").select(own.columns).toDF(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return find_benchmarks(docs, benchmark, window=10).where(F.size("benchmark_spans") == 0).select(docs.columns)
+    own = apart(docs)
+    clean = find_benchmarks(own, benchmark, window=10).where(F.size("benchmark_spans") == 0)
+    return clean.select(own.columns).toDF(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, with the words that it takes from each, repeats counted."""
-    taken = mix_sources(docs, weights=(3, 1, 2), share=1.5, most_repeats=2.0).where("taken > 0")
-    return docs.join(taken.drop("source"), "doc_id")
+    return mix_sources(docs, weights=(3, 1, 2), share=1.5, most_repeats=2.0).where("taken > 0")
 
 
 STAGES = [

@@ -33,7 +33,8 @@ def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
-    return mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2.0)
+    mixed = mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2.0)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 most_repeats: float = 2.0, seed: int = 42) -> DataFrame:
-    """One row per document with the number of its words that the mix takes.
+    """All columns of ``docs`` with size, source_size, target and taken, the words that the mix takes.
 
     Each document gets a pseudo-random key from its id.  A source takes all its
     documents as many whole times as its target allows, and then documents in
@@ -52,30 +52,35 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     sums of slices give each slice its start, so no source is in one task.
 
     Null text has size 0; null sources form one source; a repeated row counts
-    each time.  Columns other than doc_id, text and source are ignored.
+    each time.  Columns of ``docs`` named like the four new ones are replaced.
     """
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    targets = source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")),
-        weights, share, most_repeats).withColumnRenamed("source", "of")
     point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) * F.lit(2.0 ** -53)
-    placed = (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        .withColumn("point", point)
-        .withColumn("slice", F.floor(F.col("point") * F.ceil(F.sqrt("documents"))))
-    )
-    slices = placed.groupBy("source_no", "slice").agg(F.sum("size").alias("slice_size"))
+    keys = [F.col("source").alias("of"), word_count(F.col("text")).alias("size"), point.alias("point")]
+    sized = written(docs.select(*keys), "mix-sizes")
+    targets = source_targets(
+        sized.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")),
+        weights, share, most_repeats)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return (rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
+                .withColumn("slice", F.floor(F.col("point") * F.ceil(F.sqrt("documents")))))
+
+    slices = placed(sized).groupBy("source_no", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.select("source_no", "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("start"))
     within = (Window.partitionBy("source_no", "slice").orderBy("point", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     words = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(F.lit(0))
+    new = ["size", "source_size", "target", "taken"]
+    kept = {name: f"document_{k}" for k, name in enumerate(docs.columns) if name not in new}
+    own = [F.col(name).alias(inner) for name, inner in kept.items()]
     return (
-        placed.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
+        placed(docs.select(*own, "doc_id", *keys))
+        .withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(starts, ["source_no", "slice"])
         .withColumn("epochs", epochs)
         .withColumn("rest", words - F.col("epochs") * F.col("source_size") - F.col("start") - F.col("before"))
-        .select("doc_id", "source", "size", "source_size", "target",
-                (F.col("epochs") * F.col("size") + F.least("size", F.greatest(F.lit(0), "rest"))).cast("long").alias("taken"))
+        .withColumn("taken", (F.col("epochs") * F.col("size") + F.least("size", F.greatest(F.lit(0), "rest"))).cast("long"))
+        .select(*[F.col(inner).alias(name) for name, inner in kept.items()], *new)
     )
