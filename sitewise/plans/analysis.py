@@ -407,10 +407,10 @@ SCENARIOS = [  # (name, resilience factor, return-potential factor)
 ]
 
 
-def scenario_scores(priority: DataFrame) -> DataFrame:
+def scenario_scores(priority: DataFrame, scenarios: list[tuple[str, float, float]] = SCENARIOS) -> DataFrame:
     """Every county's priority score under each scenario (one row per scenario and county)."""
     parts = []
-    for name, res_factor, roi_factor in SCENARIOS:
+    for name, res_factor, roi_factor in scenarios:
         parts.append(priority.select(
             F.lit(name).alias("scenario"), "county_id", "county_name",
             _priority(F.col("roi_potential_score") * F.lit(roi_factor),
@@ -422,9 +422,10 @@ def scenario_scores(priority: DataFrame) -> DataFrame:
     return out
 
 
-def scenario_rankings(priority: DataFrame, k: int = 10) -> DataFrame:
-    """Top k counties by priority under the base, inflation-shock and income-shock scenarios."""
-    df = rank_within(scenario_scores(priority), "rank",
+def scenario_rankings(priority: DataFrame, k: int = 10,
+                      scenarios: list[tuple[str, float, float]] = SCENARIOS) -> DataFrame:
+    """Top k counties by priority under each scenario, by default base, inflation shock and income shock."""
+    df = rank_within(scenario_scores(priority, scenarios), "rank",
                      [F.col("scenario_score").desc_nulls_last(), F.col("county_name").asc()],
                      partition=["scenario"])
     return df.filter(F.col("rank") <= k).select(

@@ -32,10 +32,11 @@ def normalized_shift(c: str | Column) -> Column:
              .otherwise(F.lit("Day")))
 
 
-def active_roster(hr: DataFrame, as_of: dt.date = DEFAULT_AS_OF, job: str = "Cashier") -> DataFrame:
-    """Active staff of ``job`` per store and normalised shift, as of a cutoff date."""
+def active_roster(hr: DataFrame, as_of: dt.date = DEFAULT_AS_OF, job: str | None = "Cashier") -> DataFrame:
+    """Active staff of ``job`` (None: of every job) per store and normalised shift, as of a cutoff date."""
     as_of_lit = F.lit(as_of).cast("date")
-    staff = hr.filter((F.col("job_title") == job) & ~is_blank("store_id")
+    wanted = F.lit(True) if job is None else F.col("job_title") == job
+    staff = hr.filter(wanted & ~is_blank("store_id")
                       & F.col("shift").isNotNull()
                       & (F.col("termdate").isNull() | (F.col("termdate") > as_of_lit)))
     staff = staff.withColumn("shift_clean", normalized_shift("shift")).filter(
