@@ -9,13 +9,14 @@ collected to the driver.
 from __future__ import annotations
 
 import hashlib
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewise.operators import anonymous
 from sitewise.plans import analysis as an
 from sitewise.plans import mart_queries as mq
-from sitewise.plans import marts, operations as ops, pipeline, quality as dq, silver
+from sitewise.plans import marts, operations as ops, pipeline, published, quality as dq, silver
 from sitewise.sources import bronze as bronze_io
 from sitewise.sources import csv_export
 from sitewise.sources.raw import RAW_TABLES, read_raw
@@ -221,6 +222,14 @@ def county_monthly_sales(spark, root):
     return an.county_monthly_sales(clean_pos(spark, root))
 
 
+def demand_projection(spark, root):
+    return an.demand_projection(county_monthly_sales(spark, root))
+
+
+def purchase_cohorts(spark, root):
+    return an.purchase_cohorts(marts.identified_lines(clean_pos(spark, root)))
+
+
 def period_sales(spark, root):
     return an.period_sales(clean_pos(spark, root))
 
@@ -266,7 +275,7 @@ def economic_resilience(spark, root):
 
 
 def roi_potential(spark, root):
-    retention = an.county_retention(segment_value(spark, root), by_key=True)
+    retention = an.county_retention(an.segment_value(clean_crm(spark, root), by_key=True))
     return an.roi_potential(county_master(spark, root), period_sales(spark, root), retention)
 
 
@@ -283,6 +292,11 @@ def scenario_rankings(spark, root):
     return an.scenario_rankings(expansion_priority(spark, root))
 
 
+def custom_scenarios(spark, root):
+    """Ranks under all combinations of full value and 5, 10 and 15% less of each factor."""
+    return an.scenario_ranks(expansion_priority(spark, root), list(product((1, 0.95, 0.90, 0.85), repeat=3)))
+
+
 def stable_markets(spark, root):
     return an.stable_markets(scenario_rankings(spark, root))
 
@@ -318,6 +332,14 @@ def active_roster(spark, root):
     return ops.active_roster(clean_hr(spark, root), AS_OF)
 
 
+def staff_roster(spark, root):
+    return ops.staff_roster(clean_hr(spark, root), AS_OF)
+
+
+def labour_productivity(spark, root):
+    return ops.labour_productivity(clean_pos(spark, root), raw(spark, root, "employee_shifts"))
+
+
 def shift_coverage(spark, root):
     return ops.shift_coverage(active_roster(spark, root))
 
@@ -517,11 +539,31 @@ def load_silver(spark, root):
     return pipeline.load_silver(spark, _ensure_bronze(spark, root), _area(spark, root, "silver"), AS_OF)
 
 
-def refresh_gold(spark, root):
+def _ensure_silver(spark, root) -> str:
     silver_root = _area(spark, root, "silver")
     if VersionedStore(spark, silver_root).current() is None:
         pipeline.load_silver(spark, _ensure_bronze(spark, root), silver_root, AS_OF)
-    return pipeline.refresh_gold(spark, silver_root, _area(spark, root, "gold"), AS_OF)
+    return silver_root
+
+
+def refresh_gold(spark, root):
+    return pipeline.refresh_gold(spark, _ensure_silver(spark, root), _area(spark, root, "gold"), AS_OF)
+
+
+def _ensure_gold(spark, root) -> str:
+    gold_root = _area(spark, root, "gold")
+    if VersionedStore(spark, gold_root).current() is None:
+        refresh_gold(spark, root)
+    return gold_root
+
+
+def publish_reports(spark, root):
+    return published.publish_reports(spark, _ensure_gold(spark, root), _area(spark, root, "reports"))
+
+
+def reconcile_layers(spark, root):
+    return published.reconcile_layers(VersionedStore(spark, _ensure_silver(spark, root)),
+                                      VersionedStore(spark, _ensure_gold(spark, root)))
 
 
 def full_refresh(spark, root):

@@ -11,6 +11,7 @@ before any join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -104,6 +105,59 @@ def county_monthly_sales(pos: DataFrame) -> DataFrame:
                     "total_revenue_kes", "avg_transaction_value_kes"))
 
 
+def demand_projection(monthly_sales: DataFrame) -> DataFrame:
+    """Revenue of the next 12 months per county: last year's months times the growth over the year before.
+
+    ``backtest_error`` projects the last 12 months by the same rule from the
+    24 before them and compares: the sum of absolute errors over actual
+    revenue.  Months without sales count as 0.  Each county's months, a few
+    dozen, are held in one map.
+    """
+    number = F.col("year") * 12 + F.col("month") - 1
+    df = (monthly_sales.groupBy("county")
+          .agg(F.map_from_entries(F.collect_list(F.struct(number, F.col("total_revenue_kes").cast("double")))).alias("sold"),
+               F.max(number).alias("last"))
+          .withColumn("last", F.max("last").over(Window.partitionBy())))
+    at = lambda month: F.coalesce(F.try_element_at("sold", month.cast("int")), F.lit(0.0))
+    months = lambda years_ago: F.sequence(F.col("last") - 12 * years_ago - 11, F.col("last") - 12 * years_ago)
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    for name, years_ago in (("recent", 0), ("before", 1), ("earlier", 2)):
+        df = df.withColumn(name, total(F.transform(months(years_ago), at)))
+    growth = lambda new, old: F.when(F.col(old) == 0, F.lit(1.0)).otherwise(F.try_divide(new, old))
+    missed = total(F.transform(months(0), lambda m: F.abs(F.col("earlier_growth") * at(m - 12) - at(m))))
+    return (df.withColumn("growth", growth("recent", "before")).withColumn("earlier_growth", growth("before", "earlier"))
+            .withColumn("backtest_error", F.when(F.col("recent") != 0, F.try_divide(missed, "recent")))
+            .withColumn("past", F.explode(months(0)))
+            .select("county", (F.floor(F.col("past") / 12) + 1).cast("int").alias("year"),
+                    (F.col("past") % 12 + 1).cast("int").alias("month"), "growth",
+                    (F.col("growth") * at(F.col("past"))).alias("projected_revenue_kes"), "backtest_error"))
+
+
+def purchase_cohorts(lines: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again in every later month.
+
+    ``lines`` are sale lines with a known customer.  They are summed to
+    customer and month before customers are assigned to cohorts.
+    """
+    by_customer = Window.partitionBy("customer_id")
+    since = lambda month: F.months_between(month, "cohort_month").cast("int")
+    cells = (lines.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month"))
+             .agg(F.sum("final_price_kes").alias("revenue"))
+             .withColumn("cohort_month", F.min("month").over(by_customer))
+             .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue")))
+    cohorts = (cells.groupBy("cohort_month")
+               .agg(F.map_from_entries(F.collect_list(F.struct(since("month"), F.struct("active", "revenue")))).alias("at"),
+                    F.max("month").alias("last"))
+               .withColumn("last", F.max("last").over(Window.partitionBy()))
+               .withColumn("months_since", F.explode(F.sequence(F.lit(0), since("last")))))
+    found = F.try_element_at("at", F.col("months_since"))
+    size, active = F.try_element_at("at", F.lit(0))["active"], F.coalesce(found["active"], F.lit(0).cast("bigint"))
+    return cohorts.select(
+        "cohort_month", "months_since", size.alias("cohort_customers"), active.alias("active_customers"),
+        F.coalesce(found["revenue"], F.lit(0)).cast("decimal(18,2)").alias("revenue_kes"),
+        (F.lit(100.0) * active / size).alias("retention_rate"))
+
+
 def month_lines(pos: DataFrame, period: tuple[int, int] | None = None) -> DataFrame:
     """Sale lines of one calendar month: the given (year, month), or the latest month present.
 
@@ -217,9 +271,14 @@ def revenue_trend(index: DataFrame, points: int = 100) -> DataFrame:
 
 # ----------------------------------------------------------------------- customers
 
-def segment_value(crm: DataFrame) -> DataFrame:
-    """Per county and segment as stored: customers, lifetime value, frequency, basket value, status counts."""
-    df = crm.groupBy("county", "customer_segment").agg(
+def segment_value(crm: DataFrame, by_key: bool = False) -> DataFrame:
+    """Per county and segment: customers, lifetime value, frequency, basket value, status counts.
+
+    ``by_key=True`` puts county spellings that differ only in case or padding
+    together (under the normalised key), for joins with county tables.
+    """
+    county = county_key("county").alias("county") if by_key else F.col("county")
+    df = crm.groupBy(county, "customer_segment").agg(
         F.countDistinct("customer_id").alias("segment_customers"),
         F.avg(F.col("lifetime_value_kes").cast("double")).alias("avg_ltv_kes"),
         _int_mean(F.col("purchase_frequency_monthly")).alias("avg_purchase_frequency"),
@@ -234,14 +293,9 @@ def segment_value(crm: DataFrame) -> DataFrame:
     return df.withColumn("ltv_rank", F.col("ltv_rank").cast("int"))
 
 
-def county_retention(segments: DataFrame, by_key: bool = False) -> DataFrame:
-    """Roll segment figures up to counties with unweighted means and a retention rate.
-
-    ``by_key=True`` groups county spellings that differ only in case or
-    padding together (under the normalised key), for joins with county tables.
-    """
-    group = county_key("county").alias("county") if by_key else F.col("county")
-    df = segments.groupBy(group).agg(
+def county_retention(segments: DataFrame) -> DataFrame:
+    """Roll segment figures up to counties with unweighted means and a retention rate."""
+    df = segments.groupBy("county").agg(
         F.sum("segment_customers").cast("bigint").alias("segment_customers"),
         F.avg("avg_ltv_kes").alias("avg_ltv_kes"),
         F.avg(F.col("avg_purchase_frequency").cast("double")).alias("avg_purchase_frequency"),
@@ -343,7 +397,7 @@ def roi_potential(master: DataFrame, latest_sales: DataFrame, retention: DataFra
     """Return-potential score per county from income, penetration, competition and urbanization.
 
     ``retention`` must hold one row per normalised county key
-    (``county_retention(..., by_key=True)``).
+    (from ``segment_value(..., by_key=True)``).
     """
     sales = latest_sales.select(F.col("county").alias("ckey"), "total_revenue_kes", "unique_customers")
     ret = retention.select(F.col("county").alias("ckey"), "avg_ltv_kes", "retention_rate")
@@ -442,6 +496,29 @@ def stable_markets(rankings: DataFrame) -> DataFrame:
                                          F.col("base_rank").cast("int")))
 
 
+def scenario_ranks(priority: DataFrame, scenarios: Sequence[tuple[float, float, float]], k: int = 10) -> DataFrame:
+    """How firm each county's rank is under scenarios of the caller.
+
+    A scenario gives the factors of return potential, resilience and
+    infrastructure.  Missing values take their usual stand-ins, unscaled.
+    """
+    scored = priority.select("county_id", "county_name", "roi_potential_score", "resilience_score",
+                             "infrastructure_composite", F.posexplode(F.array(*[
+                                 F.array(*map(F.lit, map(float, factors))) for factors in [(1, 1, 1), *scenarios]
+                             ])).alias("scenario", "factor"))
+    scaled = [F.col(c) * F.col("factor")[i] for i, c in enumerate(
+        ("roi_potential_score", "resilience_score", "infrastructure_composite"))]
+    ranked = rank_within(scored.withColumn("score", _priority(*scaled)), "rank",
+                         [F.col("score").desc_nulls_last(), F.col("county_name").asc(), F.col("county_id").asc()],
+                         partition=["scenario"])
+    own = F.when(F.col("scenario") > 0, F.col("rank"))
+    firm = ranked.groupBy("county_id", "county_name").agg(
+        F.max(F.when(F.col("scenario") == 0, F.col("rank"))).alias("base_rank"), F.min(own).alias("best_rank"),
+        F.max(own).alias("worst_rank"), F.avg(own).alias("mean_rank"),
+        F.count(F.when(own <= k, 1)).cast("int").alias(f"top{k}_scenarios"))
+    return firm.withColumn("stable", F.col(f"top{k}_scenarios") == len(scenarios))
+
+
 def market_size(master: DataFrame, k: int = 8) -> DataFrame:
     """The k richest counties with income x population / 1e6."""
     ranked = top_k(master, k, [F.col("avg_household_income").desc_nulls_last(),
@@ -529,7 +606,7 @@ def expansion_shortlist(counties: DataFrame, stores: DataFrame, competitor_store
     """
     master = county_master(counties, stores, competitor_stores)
     latest = period_sales(pos)
-    retention = county_retention(segment_value(crm), by_key=True)
+    retention = county_retention(segment_value(crm, by_key=True))
     resilience = economic_resilience(economic)
     index = infrastructure_index(master, latest)
     roi = roi_potential(master, latest, retention)

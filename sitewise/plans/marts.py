@@ -501,7 +501,7 @@ def competitive_intensity(dc: DataFrame, competitor_stores: DataFrame,
         "county_name", (ours + rivals).cast("int").alias("total_stores"),
         ours.cast("int").alias("our_store_count"), rivals.cast("int").alias("competitor_store_count"),
         share.alias("market_share_percentage"), pop.cast("int").alias("population"),
-        per100k.alias("stores_per_100k"), rivals100k.alias("competitors_per_100k"),
+        (per100k + rivals100k).cast("decimal(10,4)").alias("stores_per_100k"), rivals100k.alias("competitors_per_100k"),
         hhi.cast("decimal(5,4)").alias("herfindahl_index"),
         F.coalesce(F.nullif(F.col("rival_list"), F.lit("")),
                    F.lit("No Competitors")).alias("top_3_competitors"),

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sitewise.functions.parse import is_blank, parse_timestamp, to_double, trim_ws
+from sitewise.functions.parse import is_blank, parse_date, parse_timestamp, to_double, trim_ws
 from sitewise.operators.ranking import global_row_number, top_k
 from sitewise.operators.shares import value_shares
 from sitewise.plans.silver import DEFAULT_AS_OF
@@ -33,11 +33,14 @@ def normalized_shift(c: str | Column) -> Column:
 
 
 def active_roster(hr: DataFrame, as_of: dt.date = DEFAULT_AS_OF, job: str | None = "Cashier") -> DataFrame:
-    """Active staff of ``job`` (None: of every job) per store and normalised shift, as of a cutoff date."""
+    """Active staff of ``job`` (None: of every job) per store and normalised shift, as of a cutoff date.
+
+    Staff without a shift are left out.
+    """
     as_of_lit = F.lit(as_of).cast("date")
     wanted = F.lit(True) if job is None else F.col("job_title") == job
     staff = hr.filter(wanted & ~is_blank("store_id")
-                      & F.col("shift").isNotNull()
+                      & ~is_blank("shift")
                       & (F.col("termdate").isNull() | (F.col("termdate") > as_of_lit)))
     staff = staff.withColumn("shift_clean", normalized_shift("shift")).filter(
         F.col("shift_clean") != "Off")
@@ -46,6 +49,15 @@ def active_roster(hr: DataFrame, as_of: dt.date = DEFAULT_AS_OF, job: str | None
             .withColumn("cashier_count", F.size("cashier_ids").cast("bigint")))
 
 
+def staff_roster(hr: DataFrame, as_of: dt.date = DEFAULT_AS_OF, job: str | None = None) -> DataFrame:
+    """Active store staff per store and job title, whatever their shift; ``job`` keeps one title."""
+    active = F.col("termdate").isNull() | (F.col("termdate") > F.lit(as_of).cast("date"))
+    wanted = F.lit(True) if job is None else F.col("job_title") == job
+    return (hr.filter(~is_blank("store_id") & active & wanted).groupBy("store_id", "job_title")
+            .agg(F.sort_array(F.collect_list("employee_id")).alias("employee_ids"))
+            .withColumn("headcount", F.size("employee_ids").cast("bigint")))
+
+
 def shift_coverage(roster: DataFrame) -> DataFrame:
     """Cashiers per shift, plus stores with any, day and night cover."""
     per_shift = roster.groupBy("shift_clean").agg(
@@ -204,15 +216,18 @@ def inventory_summary(products: DataFrame) -> DataFrame:
                      F.col("_exact").cast("decimal(38,2)").alias("exact_inventory_value"))
 
 
+def worked_shifts(raw_shifts: DataFrame) -> DataFrame:
+    """Shifts without marked copies (shift ids containing DUP) and rows that name no employee."""
+    return raw_shifts.filter(~F.upper(F.coalesce("shift_id", F.lit(""))).contains("DUP")
+                             & F.col("employee_id").isNotNull())
+
+
 def employee_workload(raw_shifts: DataFrame) -> DataFrame:
     """Shifts, hours and overtime per employee, ranked by hours worked.
 
-    Marked copies (shift ids containing DUP) and rows without an employee are
-    left out; hour values that do not parse are ignored, negative ones kept.
+    Hour values that do not parse are ignored, negative ones kept.
     """
-    rows = raw_shifts.filter(~F.upper(F.coalesce("shift_id", F.lit(""))).contains("DUP")
-                             & F.col("employee_id").isNotNull())
-    df = rows.groupBy("employee_id").agg(
+    df = worked_shifts(raw_shifts).groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("shifts"),
         F.sum(to_double("hours_worked")).alias("total_hours"),
         F.sum(to_double("overtime_hours")).alias("total_overtime"))
@@ -234,3 +249,26 @@ def staffing_summary(hr: DataFrame) -> DataFrame:
     return df.select("store_id", F.col("staff").cast("bigint"),
                      managers.cast("bigint").alias("managers"),
                      cashiers.cast("bigint").alias("cashiers"))
+
+
+def labour_productivity(pos: DataFrame, raw_shifts: DataFrame) -> DataFrame:
+    """Sales per hour worked, for each store and month with sales or shifts.
+
+    Both inputs are summed to store and month before they meet.  They are
+    stacked rather than joined, so rows without a store keep their sales.
+    Shifts without a valid date are left out.
+    """
+    sales = pos.groupBy("store_id", F.trunc("transaction_date", "month").alias("month")).agg(
+        F.countDistinct("transaction_id").alias("transactions"), F.sum("final_price_kes").alias("revenue_kes"))
+    shifts = (worked_shifts(raw_shifts).withColumn("month", F.trunc(parse_date("shift_date"), "month"))
+              .filter(F.col("month").isNotNull()).groupBy("store_id", "month")
+              .agg(F.sum(to_double("hours_worked")).alias("worked_hours"), F.countDistinct("employee_id").alias("staff")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    both = sales.unionByName(shifts, allowMissingColumns=True).groupBy("store_id", "month").agg(
+        total("worked_hours").cast("double").alias("worked_hours"), total("staff").cast("bigint").alias("staff"),
+        total("transactions").cast("bigint").alias("transactions"),
+        total("revenue_kes").cast("decimal(18,2)").alias("revenue_kes"))
+    per_hour = lambda c: F.when(F.col("worked_hours") > 0, F.col(c).cast("double") / F.col("worked_hours"))
+    return both.select("store_id", F.year("month").alias("year"), F.month("month").alias("month"), "worked_hours",
+                       "staff", "transactions", "revenue_kes", per_hour("revenue_kes").alias("revenue_per_hour"),
+                       per_hour("transactions").alias("transactions_per_hour"))

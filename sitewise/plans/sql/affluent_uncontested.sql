@@ -1,176 +1,4 @@
 -- Counties with income above 100,000 and fewer than five rival stores.
-WITH clean_pos AS (
-  WITH f AS (
-    SELECT *, max(transaction_date) OVER (PARTITION BY transaction_id) AS max_date,
-           row_number() OVER (PARTITION BY line_item_id ORDER BY
-             transaction_date ASC NULLS FIRST, transaction_id ASC NULLS FIRST, store_id ASC NULLS FIRST,
-             store_county ASC NULLS FIRST, store_format ASC NULLS FIRST, customer_id ASC NULLS FIRST,
-             product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST,
-             subcategory ASC NULLS FIRST, unit_price_kes ASC NULLS FIRST, quantity ASC NULLS FIRST,
-             total_price_kes ASC NULLS FIRST, discount_kes ASC NULLS FIRST, final_price_kes ASC NULLS FIRST,
-             payment_method ASC NULLS FIRST, staff_id ASC NULLS FIRST, shift ASC NULLS FIRST,
-             data_source ASC NULLS FIRST, extracted_timestamp ASC NULLS FIRST) AS rn
-    FROM pos),
-  k AS (SELECT *, substr(customer_id, 1, 15) AS cust15 FROM f WHERE rn = 1),
-  c AS (SELECT *, coalesce(cust15, lag(cust15) OVER w, lead(cust15) OVER w) AS cust
-        FROM k WINDOW w AS (PARTITION BY transaction_id ORDER BY line_item_id))
-  SELECT transaction_id,
-         coalesce(try_strptime(trim(coalesce(transaction_date, max_date)), '%Y-%m-%d %H:%M:%S'),
-                  TIMESTAMP '2023-01-01 07:00:00') AS transaction_ts,
-         CAST(coalesce(try_strptime(trim(coalesce(transaction_date, max_date)), '%Y-%m-%d %H:%M:%S'),
-                       TIMESTAMP '2023-01-01 07:00:00') AS DATE) AS transaction_date,
-         store_id, store_county, store_format, cust AS customer_id, line_item_id, product_id,
-         category, subcategory, product_name,
-         CAST(trim(unit_price_kes) AS DECIMAL(18,2)) AS unit_price_kes,
-         abs(CAST(trim(quantity) AS INTEGER)) AS quantity,
-         CAST(trim(total_price_kes) AS DECIMAL(18,2)) AS total_price_kes,
-         CAST(trim(discount_kes) AS DECIMAL(18,2)) AS discount_kes,
-         CAST(trim(final_price_kes) AS DECIMAL(18,2)) AS final_price_kes,
-         payment_method, staff_id, shift
-  FROM c),
-people AS (
-  SELECT * FROM (
-    SELECT customer_id, county AS primary_county, customer_segment, preferred_store_format,
-           CAST(coalesce(try_strptime(substr(regexp_replace(registration_date, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 1, 10), '%Y-%m-%d'), try_strptime(substr(regexp_replace(registration_date, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 1, 10), '%m/%d/%Y')) AS DATE) AS registration_date,
-           coalesce(CASE WHEN regexp_full_match(regexp_replace(lifetime_value_kes, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(lifetime_value_kes, '[ \r\n]', '', 'g') AS DECIMAL(18,2)) END, 0) AS lifetime_value_kes,
-           coalesce(CASE WHEN regexp_full_match(regexp_replace(purchase_frequency_monthly, '[ \r\n]', '', 'g'), '[+-]?[0-9]+')
-                         THEN TRY_CAST(regexp_replace(purchase_frequency_monthly, '[ \r\n]', '', 'g') AS INTEGER) END, 0) AS purchase_frequency_monthly,
-           coalesce(CASE WHEN regexp_full_match(regexp_replace(feedback_score, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(feedback_score, '[ \r\n]', '', 'g') AS DECIMAL(3,1)) END, 0) AS feedback_score,
-           row_number() OVER (PARTITION BY customer_id ORDER BY first_name NULLS FIRST, last_name NULLS FIRST,
-             gender NULLS FIRST, phone NULLS FIRST, email NULLS FIRST, county NULLS FIRST, area NULLS FIRST,
-             customer_segment NULLS FIRST, registration_date NULLS FIRST, customer_status NULLS FIRST,
-             last_purchase_date NULLS FIRST, purchase_frequency_monthly NULLS FIRST,
-             avg_transaction_value_kes NULLS FIRST, lifetime_value_kes NULLS FIRST,
-             preferred_store_format NULLS FIRST, communication_preferences NULLS FIRST,
-             feedback_score NULLS FIRST, data_source NULLS FIRST, extracted_date NULLS FIRST,
-             record_version NULLS FIRST) AS rn
-    FROM crm WHERE customer_id IS NOT NULL AND NOT ends_with(upper(customer_id), 'DUP'))
-  WHERE rn = 1),
-sales AS (
-  SELECT customer_id, count(DISTINCT transaction_id) AS total_transactions,
-         sum(final_price_kes) AS total_spend, count(*) AS n,
-         CAST(sum(CAST(final_price_kes * 100 AS HUGEINT)) AS HUGEINT) AS spend_cents,
-         max(transaction_date) AS last_purchase,
-         count(*) FILTER (WHERE payment_method = 'M-Pesa') AS n_mpesa,
-         count(*) FILTER (WHERE payment_method = 'Cash') AS n_cash,
-         count(*) FILTER (WHERE payment_method = 'Card') AS n_card,
-         count(*) FILTER (WHERE discount_kes > 0) AS n_disc
-  FROM clean_pos WHERE customer_id IS NOT NULL AND customer_id <> 'ANONYMOUS'
-  GROUP BY customer_id),
-joined AS (
-  SELECT s.*, p.* EXCLUDE (customer_id, rn), date_diff('day', s.last_purchase, DATE '2025-12-31') AS days
-  FROM sales s JOIN people p USING (customer_id)),
-tiles AS (
-  SELECT *, ntile(5) OVER (ORDER BY days ASC, customer_id ASC) AS r,
-            ntile(5) OVER (ORDER BY total_transactions DESC, customer_id ASC) AS f,
-            ntile(5) OVER (ORDER BY total_spend DESC, customer_id ASC) AS m
-  FROM joined),
-customer_value AS (
-  SELECT customer_id, primary_county, customer_segment, preferred_store_format, registration_date,
-         CAST(total_spend AS DECIMAL(18,2)) AS total_spend_kes,
-         -- mean line value rounded half up to 6 places, then to 2 (as a decimal mean is rounded)
-         CAST((((2 * spend_cents * 10000 + n) // (2 * n)) + 5000) // 10000 AS DECIMAL(38,0)) / 100 AS avg_cents_value,
-         lifetime_value_kes, CAST(total_transactions AS INTEGER) AS total_transactions,
-         CAST(purchase_frequency_monthly AS DECIMAL(10,2)) AS purchase_frequency_monthly,
-         CAST(days AS INTEGER) AS days_since_last_purchase,
-         CAST(12 * (2025 - year(registration_date)) + (12 - month(registration_date)) AS INTEGER) AS customer_tenure_months,
-         CAST(feedback_score AS DECIMAL(5,2)) AS feedback_score,
-         CAST((200 * n_mpesa + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS mpesa_value,
-         CAST((200 * n_cash + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS cash_value,
-         CAST((200 * n_card + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS card_value,
-         CAST(r AS INTEGER) AS recency_score, CAST(f AS INTEGER) AS frequency_score, CAST(m AS INTEGER) AS monetary_score,
-         CAST(6 * r + 6 * f + 8 * m AS DECIMAL(5,2)) AS customer_value_score,
-         CASE WHEN r + f + m >= 13 THEN 'Platinum' WHEN r + f + m >= 10 THEN 'Gold'
-              WHEN r + f + m >= 7 THEN 'Silver' ELSE 'Bronze' END AS value_tier,
-         days > 90 AS churn_risk_flag, m >= 4 AND f >= 4 AS high_value_flag,
-         n_disc * 2 > n AS discount_sensitive_flag, r + f + m >= 10 AS premium_customer_flag
-  FROM tiles),
-cc AS (
-  SELECT county_id, county_name,
-         CASE WHEN regexp_full_match(regexp_replace(population_2023, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(population_2023, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS INTEGER) END AS pop_parsed,
-         CASE WHEN regexp_full_match(regexp_replace(area_sqkm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(area_sqkm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(18,2)) END AS area_parsed,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(urbanization_rate, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(urbanization_rate, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(5,2)) END, 0) AS DECIMAL(5,2)) AS urbanization_rate,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(poverty_rate, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(poverty_rate, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(5,2)) END, 0) AS DECIMAL(5,2)) AS poverty_rate,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(literacy_rate, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(literacy_rate, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(5,2)) END, 0) AS DECIMAL(5,2)) AS literacy_rate,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(avg_household_income_kes, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(avg_household_income_kes, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(18,2)) END, 0) AS DECIMAL(18,2)) AS income,
-         CAST(least(greatest(coalesce(CASE WHEN regexp_full_match(regexp_replace(road_infrastructure_score, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(road_infrastructure_score, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(3,1)) END, 5.0), 1.0), 10.0) AS DECIMAL(3,1)) AS road,
-         CAST(least(greatest(coalesce(CASE WHEN regexp_full_match(regexp_replace(public_transport_score, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(public_transport_score, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(3,1)) END, 5.0), 1.0), 10.0) AS DECIMAL(3,1)) AS transport,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(internet_penetration, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(internet_penetration, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(5,2)) END, 0) AS DECIMAL(5,2)) AS internet,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(commercial_rent_kes_psqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(commercial_rent_kes_psqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(18,2)) END, 0) AS DECIMAL(18,2)) AS rent,
-         coalesce(CASE WHEN regexp_full_match(regexp_replace(business_registration_days, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(business_registration_days, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS INTEGER) END, 0) AS reg_days,
-         CAST(trunc(CAST(least(greatest(coalesce(CASE WHEN regexp_full_match(regexp_replace(security_index, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(security_index, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(3,1)) END, 5.0), 1.0), 10.0) AS DECIMAL(3,1))) AS INTEGER) AS security_index,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(latitude, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(latitude, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(10,6)) END, 0) AS DECIMAL(10,6)) AS latitude,
-         CAST(coalesce(CASE WHEN regexp_full_match(regexp_replace(longitude, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(longitude, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DECIMAL(10,6)) END, 0) AS DECIMAL(10,6)) AS longitude,
-         major_towns
-  FROM gis_counties),
-counties AS (
-  SELECT *, coalesce(pop_parsed, 0) AS population,
-         CASE WHEN pop_parsed IS NOT NULL AND area_parsed IS NOT NULL AND area_parsed <> 0
-              THEN CAST(CAST(sign(pop_parsed) * sign(area_parsed) *
-                             ((2 * abs(CAST(pop_parsed AS HUGEINT)) * 10000 + abs(CAST(area_parsed * 100 AS HUGEINT)))
-                              // (2 * abs(CAST(area_parsed * 100 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2))
-              ELSE CAST(0 AS DECIMAL(18,2)) END AS density
-  FROM cc),
-demand AS (
-  SELECT lower(trim(primary_county)) AS ckey, count(*) AS total_customers,
-         -- mean of two-place scores, rounded half up to 6 places
-         CAST((2 * sum(CAST(customer_value_score * 100 AS HUGEINT)) * 10000 + count(*)) // (2 * count(*)) AS DECIMAL(38,6)) * 0.000001 AS avg_score,
-         count(*) FILTER (WHERE value_tier IN ('Platinum', 'Gold'))::DOUBLE / count(*)::DOUBLE AS hv_ratio,
-         count(*) FILTER (WHERE churn_risk_flag)::DOUBLE / count(*)::DOUBLE AS churn_ratio
-  FROM customer_value GROUP BY 1),
-own AS (SELECT lower(trim(county)) AS ckey, count(DISTINCT store_id) AS n_stores FROM stores GROUP BY 1),
-rivals AS (
-  SELECT CASE WHEN trim(coalesce(county, '')) = '' THEN 'unknown' ELSE lower(trim(county)) END AS ckey, count(*) AS n_rivals
-  FROM competitor_stores WHERE store_id IS NOT NULL AND strpos(upper(store_id), 'DUP') = 0 GROUP BY 1),
-econ AS (
-  SELECT lower(trim(county)) AS ckey, year_month,
-         coalesce(CASE WHEN regexp_full_match(regexp_replace(unemployment_rate, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(unemployment_rate, '[ \r\n]', '', 'g') AS DECIMAL(5,2)) END, 0) AS unemp, coalesce(CASE WHEN regexp_full_match(regexp_replace(inflation_rate, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(inflation_rate, '[ \r\n]', '', 'g') AS DECIMAL(5,2)) END, 0) AS infl,
-         coalesce(CASE WHEN regexp_full_match(regexp_replace(gdp_growth_rate, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(gdp_growth_rate, '[ \r\n]', '', 'g') AS DECIMAL(5,2)) END, 0) AS gdp, coalesce(CASE WHEN regexp_full_match(regexp_replace(retail_sales_index, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(retail_sales_index, '[ \r\n]', '', 'g') AS DECIMAL(5,2)) END, 0) AS retail
-  FROM economic WHERE county IS NOT NULL AND trim(county) <> ''),
-latest AS (
-  SELECT * FROM econ QUALIFY row_number() OVER (PARTITION BY ckey ORDER BY year_month DESC NULLS LAST,
-         infl DESC, unemp DESC, gdp DESC, retail DESC) = 1),
-base AS (
-  SELECT c.*, coalesce(d.total_customers, 0) AS total_customers, coalesce(d.avg_score, 0) AS avg_score,
-         coalesce(d.hv_ratio, 0) AS hv_ratio, coalesce(d.churn_ratio, 0) AS churn_ratio,
-         coalesce(o.n_stores, 0) AS n_stores, coalesce(r.n_rivals, 0) AS n_rivals,
-         l.unemp, l.infl, l.gdp, l.retail
-  FROM counties c
-  LEFT JOIN demand d ON d.ckey = lower(trim(c.county_name))
-  LEFT JOIN own o ON o.ckey = lower(trim(c.county_name))
-  LEFT JOIN rivals r ON r.ckey = lower(trim(c.county_name))
-  LEFT JOIN latest l ON l.ckey = lower(trim(c.county_name))),
-scored AS (
-  SELECT *,
-         CASE WHEN population = 0 THEN 0.0 ELSE 100000.0 * n_stores / population END AS store_density,
-         CASE WHEN n_stores = 0 THEN 0.0 ELSE n_rivals::DOUBLE / n_stores END AS saturation,
-         10 * (0.4 * road + 0.3 * internet + 0.3 * transport) AS infra,
-         0.25 * (density * 0.02 + urbanization_rate + least(income * 0.0005, 100) + avg_score) AS attract
-  FROM base),
-scored2 AS (
-  SELECT *, 0.6 * infra + 0.4 * urbanization_rate AS ready,
-         CAST(infl + 0.6 * unemp AS DOUBLE) + 20 * churn_ratio AS risk
-  FROM scored),
-dim_county AS (
-  SELECT county_id, county_name, CAST(population AS INTEGER) AS population_2023,
-         CAST(density AS DECIMAL(10,2)) AS population_density_psqkm, urbanization_rate, poverty_rate, literacy_rate,
-         CAST(income AS DECIMAL(12,2)) AS avg_household_income_kes,
-         unemp AS latest_unemployment_rate, infl AS latest_inflation_rate, gdp AS latest_gdp_growth_rate,
-         retail AS latest_retail_sales_index,
-         CAST(road AS DECIMAL(5,2)) AS road_infrastructure_score, internet AS internet_penetration,
-         CAST(transport AS DECIMAL(5,2)) AS public_transport_score, CAST(rent AS DECIMAL(10,2)) AS commercial_rent_kes_psqm,
-         reg_days AS business_registration_days, CAST(security_index AS DECIMAL(5,2)) AS security_index,
-         CAST(total_customers AS INTEGER) AS total_customers, CAST(avg_score AS DECIMAL(5,2)) AS avg_customer_value_score,
-         CAST(CAST(hv_ratio AS VARCHAR) AS DECIMAL(5,2)) AS high_value_customer_ratio, CAST(CAST(churn_ratio AS VARCHAR) AS DECIMAL(5,2)) AS churn_risk_ratio,
-         CAST(n_stores AS INTEGER) AS store_count, CAST(n_rivals AS INTEGER) AS competitor_density,
-         CAST(CAST(store_density AS VARCHAR) AS DECIMAL(10,4)) AS store_density, CAST(CAST(saturation AS VARCHAR) AS DECIMAL(10,4)) AS market_saturation,
-         CAST(infra AS DECIMAL(18,2)) AS infrastructure_score, CAST(attract AS DECIMAL(18,2)) AS market_attractiveness_score,
-         CAST(ready AS DECIMAL(18,2)) AS expansion_readiness_score, CAST(CAST(risk AS VARCHAR) AS DECIMAL(18,2)) AS risk_score,
-         CAST(CAST(CAST(0.4 * attract + 0.4 * ready AS DOUBLE) - 0.2 * risk AS VARCHAR) AS DECIMAL(18,2)) AS final_location_score,
-         CASE WHEN attract > 70 THEN 'High' WHEN attract >= 40 THEN 'Medium' ELSE 'Low' END AS expansion_priority,
-         coalesce(income >= 80000 AND hv_ratio >= 0.25 AND saturation < 3, false) AS premium_store_viable,
-         coalesce(infl > 10 OR unemp > 12, false) AS risk_flag,
-         latitude, longitude, major_towns
-  FROM scored2)
+-- with: clean_pos, customer_value, dim_county
 SELECT county_id, county_name, avg_household_income_kes, competitor_density, store_count
 FROM dim_county WHERE avg_household_income_kes > 100000 AND competitor_density < 5

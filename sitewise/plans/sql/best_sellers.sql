@@ -1,46 +1,10 @@
 -- The ten products on the most repaired sale lines, with their catalogue names.
-WITH clean_products AS (
-  SELECT trim(coalesce(product_id, 'UNKNOWN')) AS product_id,
-         trim(coalesce(product_name, 'Unknown')) AS product_name,
-         trim(coalesce(category, 'General')) AS category,
-         trim(coalesce(subcategory, 'General')) AS subcategory,
-         trim(coalesce(brand, 'Generic')) AS brand,
-         CAST(least(greatest(coalesce(CASE WHEN regexp_full_match(regexp_replace(unit_cost_kes, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(unit_cost_kes, '[ \r\n]', '', 'g') AS DECIMAL(38,10)) END, 0), 0), 9999999999999999.99) AS DECIMAL(18,2)) AS unit_cost_kes,
-         CAST(least(greatest(coalesce(CASE WHEN regexp_full_match(regexp_replace(retail_price_kes, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(retail_price_kes, '[ \r\n]', '', 'g') AS DECIMAL(38,10)) END, 0), 0), 9999999999999999.99) AS DECIMAL(18,2)) AS retail_price_kes,
-         CAST(least(greatest(coalesce(CASE WHEN regexp_full_match(regexp_replace(margin_percentage, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(margin_percentage, '[ \r\n]', '', 'g') AS DECIMAL(10,4)) END, 0), -999.99), 999.99) AS DECIMAL(5,2)) AS margin_percentage,
-         CAST(least(greatest(coalesce(CASE WHEN regexp_full_match(regexp_replace(stock_level, '[ \r\n]', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(stock_level, '[ \r\n]', '', 'g') AS BIGINT) END, 0), 0), 2147483647) AS INTEGER) AS stock_level
-  FROM products),
-clean_pos AS (
-  WITH f AS (
-    SELECT *, max(transaction_date) OVER (PARTITION BY transaction_id) AS max_date,
-           row_number() OVER (PARTITION BY line_item_id ORDER BY
-             transaction_date ASC NULLS FIRST, transaction_id ASC NULLS FIRST, store_id ASC NULLS FIRST,
-             store_county ASC NULLS FIRST, store_format ASC NULLS FIRST, customer_id ASC NULLS FIRST,
-             product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST,
-             subcategory ASC NULLS FIRST, unit_price_kes ASC NULLS FIRST, quantity ASC NULLS FIRST,
-             total_price_kes ASC NULLS FIRST, discount_kes ASC NULLS FIRST, final_price_kes ASC NULLS FIRST,
-             payment_method ASC NULLS FIRST, staff_id ASC NULLS FIRST, shift ASC NULLS FIRST,
-             data_source ASC NULLS FIRST, extracted_timestamp ASC NULLS FIRST) AS rn
-    FROM pos),
-  k AS (SELECT *, substr(customer_id, 1, 15) AS cust15 FROM f WHERE rn = 1),
-  c AS (SELECT *, coalesce(cust15, lag(cust15) OVER w, lead(cust15) OVER w) AS cust
-        FROM k WINDOW w AS (PARTITION BY transaction_id ORDER BY line_item_id))
-  SELECT transaction_id,
-         coalesce(try_strptime(trim(coalesce(transaction_date, max_date)), '%Y-%m-%d %H:%M:%S'),
-                  TIMESTAMP '2023-01-01 07:00:00') AS transaction_ts,
-         CAST(coalesce(try_strptime(trim(coalesce(transaction_date, max_date)), '%Y-%m-%d %H:%M:%S'),
-                       TIMESTAMP '2023-01-01 07:00:00') AS DATE) AS transaction_date,
-         store_id, store_county, store_format, cust AS customer_id, line_item_id, product_id,
-         category, subcategory, product_name,
-         CAST(trim(unit_price_kes) AS DECIMAL(18,2)) AS unit_price_kes,
-         abs(CAST(trim(quantity) AS INTEGER)) AS quantity,
-         CAST(trim(total_price_kes) AS DECIMAL(18,2)) AS total_price_kes,
-         CAST(trim(discount_kes) AS DECIMAL(18,2)) AS discount_kes,
-         CAST(trim(final_price_kes) AS DECIMAL(18,2)) AS final_price_kes,
-         payment_method, staff_id, shift
-  FROM c),
-counts AS (SELECT product_id, count(*) AS lines FROM clean_pos GROUP BY product_id),
-top AS (SELECT *, row_number() OVER (ORDER BY lines DESC, product_id) AS r FROM counts QUALIFY r <= 10),
-names AS (SELECT product_id, min(product_name) AS catalogue_name FROM clean_products GROUP BY product_id)
+-- with: clean_products, clean_pos
+WITH counts AS (
+SELECT product_id, count(*) AS lines FROM clean_pos GROUP BY product_id),
+top AS (
+SELECT *, row_number() OVER (ORDER BY lines DESC, product_id) AS r FROM counts QUALIFY r <= 10),
+names AS (
+SELECT product_id, min(product_name) AS catalogue_name FROM clean_products GROUP BY product_id)
 SELECT CAST(r AS INTEGER) AS rank, top.product_id, lines, names.catalogue_name
 FROM top LEFT JOIN names USING (product_id)

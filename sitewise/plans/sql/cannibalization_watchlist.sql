@@ -1,156 +1,3 @@
 -- Stores at cannibalization risk.
-WITH clean_pos AS (
-  WITH f AS (
-    SELECT *, max(transaction_date) OVER (PARTITION BY transaction_id) AS max_date,
-           row_number() OVER (PARTITION BY line_item_id ORDER BY
-             transaction_date ASC NULLS FIRST, transaction_id ASC NULLS FIRST, store_id ASC NULLS FIRST,
-             store_county ASC NULLS FIRST, store_format ASC NULLS FIRST, customer_id ASC NULLS FIRST,
-             product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST,
-             subcategory ASC NULLS FIRST, unit_price_kes ASC NULLS FIRST, quantity ASC NULLS FIRST,
-             total_price_kes ASC NULLS FIRST, discount_kes ASC NULLS FIRST, final_price_kes ASC NULLS FIRST,
-             payment_method ASC NULLS FIRST, staff_id ASC NULLS FIRST, shift ASC NULLS FIRST,
-             data_source ASC NULLS FIRST, extracted_timestamp ASC NULLS FIRST) AS rn
-    FROM pos),
-  k AS (SELECT *, substr(customer_id, 1, 15) AS cust15 FROM f WHERE rn = 1),
-  c AS (SELECT *, coalesce(cust15, lag(cust15) OVER w, lead(cust15) OVER w) AS cust
-        FROM k WINDOW w AS (PARTITION BY transaction_id ORDER BY line_item_id))
-  SELECT transaction_id,
-         coalesce(try_strptime(trim(coalesce(transaction_date, max_date)), '%Y-%m-%d %H:%M:%S'),
-                  TIMESTAMP '2023-01-01 07:00:00') AS transaction_ts,
-         CAST(coalesce(try_strptime(trim(coalesce(transaction_date, max_date)), '%Y-%m-%d %H:%M:%S'),
-                       TIMESTAMP '2023-01-01 07:00:00') AS DATE) AS transaction_date,
-         store_id, store_county, store_format, cust AS customer_id, line_item_id, product_id,
-         category, subcategory, product_name,
-         CAST(trim(unit_price_kes) AS DECIMAL(18,2)) AS unit_price_kes,
-         abs(CAST(trim(quantity) AS INTEGER)) AS quantity,
-         CAST(trim(total_price_kes) AS DECIMAL(18,2)) AS total_price_kes,
-         CAST(trim(discount_kes) AS DECIMAL(18,2)) AS discount_kes,
-         CAST(trim(final_price_kes) AS DECIMAL(18,2)) AS final_price_kes,
-         payment_method, staff_id, shift
-  FROM c),
-people AS (
-  SELECT * FROM (
-    SELECT customer_id, county AS primary_county, customer_segment, preferred_store_format,
-           CAST(coalesce(try_strptime(substr(regexp_replace(registration_date, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 1, 10), '%Y-%m-%d'), try_strptime(substr(regexp_replace(registration_date, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 1, 10), '%m/%d/%Y')) AS DATE) AS registration_date,
-           coalesce(CASE WHEN regexp_full_match(regexp_replace(lifetime_value_kes, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(lifetime_value_kes, '[ \r\n]', '', 'g') AS DECIMAL(18,2)) END, 0) AS lifetime_value_kes,
-           coalesce(CASE WHEN regexp_full_match(regexp_replace(purchase_frequency_monthly, '[ \r\n]', '', 'g'), '[+-]?[0-9]+')
-                         THEN TRY_CAST(regexp_replace(purchase_frequency_monthly, '[ \r\n]', '', 'g') AS INTEGER) END, 0) AS purchase_frequency_monthly,
-           coalesce(CASE WHEN regexp_full_match(regexp_replace(feedback_score, '[ \r\n]', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(regexp_replace(feedback_score, '[ \r\n]', '', 'g') AS DECIMAL(3,1)) END, 0) AS feedback_score,
-           row_number() OVER (PARTITION BY customer_id ORDER BY first_name NULLS FIRST, last_name NULLS FIRST,
-             gender NULLS FIRST, phone NULLS FIRST, email NULLS FIRST, county NULLS FIRST, area NULLS FIRST,
-             customer_segment NULLS FIRST, registration_date NULLS FIRST, customer_status NULLS FIRST,
-             last_purchase_date NULLS FIRST, purchase_frequency_monthly NULLS FIRST,
-             avg_transaction_value_kes NULLS FIRST, lifetime_value_kes NULLS FIRST,
-             preferred_store_format NULLS FIRST, communication_preferences NULLS FIRST,
-             feedback_score NULLS FIRST, data_source NULLS FIRST, extracted_date NULLS FIRST,
-             record_version NULLS FIRST) AS rn
-    FROM crm WHERE customer_id IS NOT NULL AND NOT ends_with(upper(customer_id), 'DUP'))
-  WHERE rn = 1),
-sales AS (
-  SELECT customer_id, count(DISTINCT transaction_id) AS total_transactions,
-         sum(final_price_kes) AS total_spend, count(*) AS n,
-         CAST(sum(CAST(final_price_kes * 100 AS HUGEINT)) AS HUGEINT) AS spend_cents,
-         max(transaction_date) AS last_purchase,
-         count(*) FILTER (WHERE payment_method = 'M-Pesa') AS n_mpesa,
-         count(*) FILTER (WHERE payment_method = 'Cash') AS n_cash,
-         count(*) FILTER (WHERE payment_method = 'Card') AS n_card,
-         count(*) FILTER (WHERE discount_kes > 0) AS n_disc
-  FROM clean_pos WHERE customer_id IS NOT NULL AND customer_id <> 'ANONYMOUS'
-  GROUP BY customer_id),
-joined AS (
-  SELECT s.*, p.* EXCLUDE (customer_id, rn), date_diff('day', s.last_purchase, DATE '2025-12-31') AS days
-  FROM sales s JOIN people p USING (customer_id)),
-tiles AS (
-  SELECT *, ntile(5) OVER (ORDER BY days ASC, customer_id ASC) AS r,
-            ntile(5) OVER (ORDER BY total_transactions DESC, customer_id ASC) AS f,
-            ntile(5) OVER (ORDER BY total_spend DESC, customer_id ASC) AS m
-  FROM joined),
-customer_value AS (
-  SELECT customer_id, primary_county, customer_segment, preferred_store_format, registration_date,
-         CAST(total_spend AS DECIMAL(18,2)) AS total_spend_kes,
-         -- mean line value rounded half up to 6 places, then to 2 (as a decimal mean is rounded)
-         CAST((((2 * spend_cents * 10000 + n) // (2 * n)) + 5000) // 10000 AS DECIMAL(38,0)) / 100 AS avg_cents_value,
-         lifetime_value_kes, CAST(total_transactions AS INTEGER) AS total_transactions,
-         CAST(purchase_frequency_monthly AS DECIMAL(10,2)) AS purchase_frequency_monthly,
-         CAST(days AS INTEGER) AS days_since_last_purchase,
-         CAST(12 * (2025 - year(registration_date)) + (12 - month(registration_date)) AS INTEGER) AS customer_tenure_months,
-         CAST(feedback_score AS DECIMAL(5,2)) AS feedback_score,
-         CAST((200 * n_mpesa + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS mpesa_value,
-         CAST((200 * n_cash + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS cash_value,
-         CAST((200 * n_card + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS card_value,
-         CAST(r AS INTEGER) AS recency_score, CAST(f AS INTEGER) AS frequency_score, CAST(m AS INTEGER) AS monetary_score,
-         CAST(6 * r + 6 * f + 8 * m AS DECIMAL(5,2)) AS customer_value_score,
-         CASE WHEN r + f + m >= 13 THEN 'Platinum' WHEN r + f + m >= 10 THEN 'Gold'
-              WHEN r + f + m >= 7 THEN 'Silver' ELSE 'Bronze' END AS value_tier,
-         days > 90 AS churn_risk_flag, m >= 4 AND f >= 4 AS high_value_flag,
-         n_disc * 2 > n AS discount_sensitive_flag, r + f + m >= 10 AS premium_customer_flag
-  FROM tiles),
-ident AS (SELECT * FROM clean_pos WHERE customer_id IS NOT NULL AND customer_id <> 'ANONYMOUS'),
-pairs AS (
-  SELECT store_id, customer_id, count(*) AS lines, CAST(sum(CAST(final_price_kes * 100 AS HUGEINT)) AS HUGEINT) AS rev_cents,
-         sum(quantity) AS units, max(transaction_date) AS last_date
-  FROM ident GROUP BY store_id, customer_id),
-pairs_cv AS (
-  SELECT p.*, CAST(c.customer_value_score * 100 AS HUGEINT) AS score_cents,
-         CASE WHEN c.premium_customer_flag THEN 1 ELSE 0 END AS premium, c.customer_id IS NOT NULL AS has_cv
-  FROM pairs p LEFT JOIN customer_value c USING (customer_id)),
-per_store AS (
-  SELECT store_id, sum(lines) AS lines, CAST(sum(rev_cents) AS HUGEINT) AS rev_cents, sum(units) AS units,
-         count(*) AS unique_customers, max(last_date) AS last_transaction_date,
-         CAST(sum(CASE WHEN has_cv THEN lines * score_cents END) AS HUGEINT) AS cv_cents,
-         sum(CASE WHEN has_cv THEN lines END) AS cv_lines,
-         sum(CASE WHEN has_cv THEN lines * premium END) AS prem_lines
-  FROM pairs_cv GROUP BY store_id),
-per_store_all AS (
-  SELECT store_id, min(transaction_date) AS first_sale,
-         count(DISTINCT CASE WHEN customer_id IS NOT NULL AND customer_id <> 'ANONYMOUS' THEN transaction_id END) AS total_transactions
-  FROM clean_pos GROUP BY store_id),
-rival_sizes AS (
-  SELECT CASE WHEN trim(coalesce(county, '')) = '' THEN 'unknown' ELSE lower(trim(county)) END AS ckey,
-         count(*) AS rival_stores,
-         CAST(trunc(sum(CASE WHEN CASE WHEN regexp_full_match(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS INTEGER) END IS NULL OR CASE WHEN regexp_full_match(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS INTEGER) END < 0 THEN 0
-                             WHEN CASE WHEN regexp_full_match(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS INTEGER) END > 10000 THEN coalesce(CASE WHEN regexp_full_match(substr(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 1, 3), '[+-]?[0-9]+')
-                                                                    THEN TRY_CAST(substr(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 1, 3) AS INTEGER) END, 0)
-                             ELSE CASE WHEN regexp_full_match(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(store_size_sqm, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS INTEGER) END END)::DOUBLE / count(*)) AS BIGINT) AS rival_mean_size
-  FROM competitor_stores WHERE store_id IS NOT NULL AND strpos(upper(store_id), 'DUP') = 0 GROUP BY 1),
-s0 AS (
-  SELECT p.*, a.first_sale, a.total_transactions, s.store_name, s.county, s.format AS store_format,
-         CAST(trim(s.size_sqm) AS INTEGER) AS size_sqm, lower(trim(s.county)) AS ckey,
-         coalesce(r.rival_stores, 0) AS rivals, r.rival_mean_size
-  FROM per_store p JOIN per_store_all a USING (store_id) JOIN stores s USING (store_id)
-  LEFT JOIN rival_sizes r ON r.ckey = lower(trim(s.county))),
-s1 AS (
-  SELECT *,
-         CASE WHEN size_sqm = 0 THEN 0 ELSE ((2 * (rev_cents) * 10000 + (size_sqm)) // (2 * (size_sqm))) END AS rps_u,
-         -- county mean revenue, half up to 6 places, in 1e-6 units
-         (2 * sum(rev_cents) OVER (PARTITION BY ckey) * 10000 + count(*) OVER (PARTITION BY ckey))
-           // (2 * count(*) OVER (PARTITION BY ckey)) AS county_avg_u
-  FROM s0),
-s2 AS (
-  SELECT *, quantile_cont(CASE WHEN rps_u > 0 THEN rps_u / 1e6 END, 0.9) OVER () AS p90,
-         -- revenue / county mean, half up to 6 places, as 1e-6 units minus 1 (so vs = v_u / 1e4)
-         ((2 * rev_cents * 10000000000 + county_avg_u) // (2 * county_avg_u)) - 1000000 AS v_u
-  FROM s1),
-store_performance AS (
-  SELECT store_id, store_name, county, store_format, size_sqm, first_sale - INTERVAL 2 DAY AS opening_date,
-         CAST(total_transactions AS INTEGER) AS total_transactions,
-         CAST(rev_cents AS DECIMAL(38,0)) * 0.01 AS total_revenue_kes,
-         CAST(((((2 * (rev_cents) * 10000 + (lines)) // (2 * (lines)))) + 5000) // 10000 AS DECIMAL(38,0)) * 0.01 AS avg_transaction_value,
-         CAST(unique_customers AS INTEGER) AS unique_customers, last_transaction_date,
-         CAST(date_diff('day', last_transaction_date, DATE '2025-12-31') AS INTEGER) AS days_since_last_sale,
-         CAST((rps_u + 5000) // 10000 AS DECIMAL(38,0)) * 0.01 AS revenue_per_sqm,
-         CAST(((CASE WHEN unique_customers = 0 THEN 0 ELSE ((2 * (rev_cents) * 10000 + (unique_customers)) // (2 * (unique_customers))) END) + 5000) // 10000
-              AS DECIMAL(38,0)) * 0.01 AS revenue_per_customer,
-         CAST(CAST(CASE WHEN total_transactions = 0 THEN 0.0 ELSE units::DOUBLE / total_transactions END AS VARCHAR) AS DECIMAL(10,2)) AS avg_items_per_transaction,
-         CAST(((2 * cv_cents * 10000 + cv_lines) // (2 * cv_lines) + 5000) // 10000 AS DECIMAL(38,0)) * 0.01 AS avg_customer_value,
-         CAST(CAST(prem_lines::DOUBLE / cv_lines AS VARCHAR) AS DECIMAL(5,2)) AS premium_customer_ratio,
-         CAST(rivals AS INTEGER) AS competitors_in_county, CAST(rival_mean_size AS DECIMAL(10,2)) AS avg_competitor_size,
-         CASE WHEN rev_cents > 100000000 THEN 'High' WHEN rev_cents > 50000000 THEN 'Medium' ELSE 'Low' END AS revenue_tier,
-         CAST(sign(v_u) * ((abs(v_u) + 50) // 100) AS DECIMAL(38,0)) * 0.01 AS vs_county_average,
-         CAST(CAST(least(greatest(100.0 * (rps_u / 1e6) / p90, 0.0), 100.0) AS VARCHAR) AS DECIMAL(5,2)) AS efficiency_score,
-         coalesce(v_u < -200000, false) AS underperforming_flag,
-         coalesce(rivals > 3 AND v_u < -100000, false) AS cannibalization_risk,
-         coalesce(date_diff('day', last_transaction_date, DATE '2025-12-31') > 30 OR unique_customers < 10, false) AS at_risk_flag
-  FROM s2),
-sp AS (SELECT store_id, store_name, county, store_format, size_sqm, CAST(opening_date AS DATE) AS opening_date, total_transactions, CAST(total_revenue_kes AS DECIMAL(18,2)) AS total_revenue_kes, CAST(avg_transaction_value AS DECIMAL(18,2)) AS avg_transaction_value, unique_customers, last_transaction_date, days_since_last_sale, CAST(revenue_per_sqm AS DECIMAL(18,2)) AS revenue_per_sqm, CAST(revenue_per_customer AS DECIMAL(18,2)) AS revenue_per_customer, avg_items_per_transaction, CAST(avg_customer_value AS DECIMAL(5,2)) AS avg_customer_value, premium_customer_ratio, competitors_in_county, avg_competitor_size, revenue_tier, CAST(vs_county_average AS DECIMAL(10,2)) AS vs_county_average, efficiency_score, underperforming_flag, cannibalization_risk, at_risk_flag FROM store_performance)
+-- with: clean_pos, customer_value, sp
 SELECT store_id, county, store_name, competitors_in_county, vs_county_average FROM sp WHERE cannibalization_risk

@@ -95,9 +95,23 @@ def new_run_id() -> str:
 class VersionedStore:
     """A folder of runs, each holding named tables, with published manifests."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+        """With ``run_id``, tables are read from that run and not from the newest one."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run_id = run_id
+
+    def _run_to_read(self) -> str:
+        if self.run_id:
+            return self.run_id
+        manifest = self.current()
+        if manifest is None:
+            raise FileNotFoundError(f"nothing published under {self.root}")
+        return manifest["run_id"]
+
+    def pinned(self) -> VersionedStore:
+        """This store at the run that is published now, whatever is published later."""
+        return VersionedStore(self.spark, self.root, self._run_to_read())
 
     def table_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
@@ -127,11 +141,8 @@ class VersionedStore:
         return json.loads(read_text(self.spark, f"{self.root}/_published/{names[-1]}"))
 
     def read(self, table: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-        """Read ``table`` from the current published run."""
-        manifest = self.current()
-        if manifest is None:
-            raise FileNotFoundError(f"nothing published under {self.root}")
+        """Read ``table`` from the current published run, or from the one the store is pinned to."""
         reader = self.spark.read.format(fmt)
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
-        return reader.load(self.table_path(manifest["run_id"], table))
+        return reader.load(self.table_path(self._run_to_read(), table))
