@@ -18,13 +18,14 @@ _CLASS = np.array([c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 27
 #: What a character may stand for besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "l"}
 _SEPARATORS = " .-_*"
-LONGEST = 60  # no word is longer; keys and digests are
+_CACHED = 60  # longer tokens are mostly keys and digests, which seldom come again
 _CUE = re.compile(
     r"(?<!\w)[a-z0-9@$!](?:[ .\-_*][a-z0-9@$!]){3,}(?!\w)"  # single characters set apart
     r"|[a-z][013457@$!|8]+(?=[a-z])|(?<!\w)[013457@$!8](?=[a-z])"  # signs before or between letters
     r"|([a-z])\1\1", re.IGNORECASE)  # a letter three times
-_RIGHT = re.compile(r"[\w@$|]*")
+_RIGHT = re.compile(r"(?:[\w@$|]|!+(?=[\w@$|]))*")
 _WORD = re.compile(r"\w+")
+_REPEATED = re.compile(r"([^\W\d_])\1+")
 
 
 def count_letters(docs: DataFrame) -> np.ndarray:
@@ -54,15 +55,15 @@ class Restorer:
 
     def decode(self, token: str) -> str:
         """Viterbi over the readings of each run of equal characters: each may be one or two letters."""
-        paths = {(0, 0): (0.0, "")}
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for char, run in groupby(token.lower()):
             if char in _SEPARATORS:
                 continue
             readings = STANDS_FOR.get(char, char)
             if len(list(run)) > 1:
                 readings = [*readings, *(2 * r for r in readings)]
-            following: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, word) in paths.items():
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, before) in paths.items():
                 for reading in readings:
                     state, total = (a, b), cost
                     for letter in reading:
@@ -70,9 +71,19 @@ class Restorer:
                         total += self.cost[state[0], state[1], c]
                         state = state[1], c
                     if state not in following or total < following[state][0]:
-                        following[state] = total, word + reading
+                        following[state] = total, (before, reading)
             paths = following
-        return min((cost + self.cost[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
+        last = min(paths, key=lambda state: paths[state][0] + self.cost[*state, 0])
+        chain, letters = paths[last][1], []
+        while chain:
+            chain, reading = chain
+            letters.append(reading)
+        return "".join(reversed(letters))
+
+    def read(self, token: str) -> str:
+        """The word behind ``token``; where it holds a ``!``, which may also end a word, then the words between those."""
+        between = [part for part in token.split("!") if part] if "!" in token else []
+        return " ".join(map(self.decode, [token, *between]))
 
     def restore(self, text: str) -> str:
         """``text`` with the words around each cue of a disguise in plain letters."""
@@ -85,18 +96,25 @@ class Restorer:
                 start -= 1
             stop = _RIGHT.match(text, cue.end()).end()
             token = text[start:stop]
-            if token not in self.known:
+            word = self.known.get(token)
+            if word is None:
+                word = self.read(token)
                 if len(self.known) > 100_000:
                     self.known.clear()
-                self.known[token] = self.decode(token) if len(token) <= LONGEST else token
-            parts += text[end:start], self.known[token]
+                if len(token) <= _CACHED:
+                    self.known[token] = word
+            parts += text[end:start], word
             end = stop
         return "".join([*parts, text[end:]])
 
 
 def terms_of(word: str) -> set[str]:
-    """The word and its beginnings, which inflected and compound forms share."""
-    return {word, *(f"{word[:k]}-" for k in (4, 5, 6) if len(word) > k)}
+    """The word and its beginnings, which inflected and compound forms share.
+
+    The same for the word with each repeated letter once, which all spellings
+    with letters doubled or left single share.
+    """
+    return {term for w in {word, _REPEATED.sub(r"\1", word)} for term in (w, *(f"{w[:k]}-" for k in (4, 5, 6) if len(w) > k))}
 
 
 def learn_terms(docs: DataFrame, labels: DataFrame, restorer: Restorer, most_labelled: int = 8000,

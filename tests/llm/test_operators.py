@@ -184,6 +184,19 @@ def test_disguised_toxic_words_are_found(spark, docs):
     assert toxicity.score_toxicity(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_respelled_toxic_words_are_found(spark):
+    """The disguised words are made up for the test."""
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(WORDS, k=40) + ["idiot moron"] * (k % 4 == 0) + rng.choices(WORDS, k=3)) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
+    hidden = ["red morron tree", "blue iddiot", f"id{'i' * 90}ot", f"m0r{'o' * 90}n", "a !d!ot river", "m0ron!the", "the!!m0ron!!!"]
+    clean = ["red tree", "wood!tree!river", "7f3a" * 30]
+    rows = spark.createDataFrame(list(enumerate(texts + hidden + clean)), "doc_id long, text string")
+    score = {r.doc_id: r.toxicity_score for r in toxicity.score_toxicity(rows, labels).collect()}
+    assert [t for k, t in enumerate(hidden, 400) if score[k] < 0.3] == []
+    assert [t for k, t in enumerate(clean, 400 + len(hidden)) if score[k] >= 0.3] == []
+
+
 def test_urls_meet_the_list_of_their_day(spark):
     entries = spark.createDataFrame([
         ("bad.org", "2024-01-10", True), ("bad.org", "2024-01-20", True), ("bad.org", "2024-02-01", False),
