@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,15 @@ _CLASS = np.array([c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 27
 #: What a character may stand for besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "l"}
 _SEPARATORS = " .-_*"
+#: Joins characters set apart and gives all that may stand for one another the same letter.
+_ALIKE = str.maketrans({sign: letters[0] for sign, letters in STANDS_FOR.items()} | {"|": "i", "l": "i"} | dict.fromkeys(_SEPARATORS))
 _CACHED = 60  # longer tokens are mostly keys and digests, which seldom come again
 _CUE = re.compile(
-    r"(?<!\w)[a-z0-9@$!](?:[ .\-_*][a-z0-9@$!]){3,}(?!\w)"  # single characters set apart
-    r"|[a-z][013457@$!|8]+(?=[a-z])|(?<!\w)[013457@$!8](?=[a-z])"  # signs before or between letters
-    r"|([a-z])\1\1", re.IGNORECASE)  # a letter three times
+    r"(?P<apart>(?<![^\W_])[a-z0-9@$!](?:[ .\-_*][a-z0-9@$!]){3,}(?![^\W_]))"  # single characters set apart
+    r"|[a-z][013457@$!|8]+(?=[a-z])|(?<![^\W_])[013457@$!8](?=[a-z])"  # signs before or between letters
+    r"|([a-z])\2\2", re.IGNORECASE)  # a letter three times
 _RIGHT = re.compile(r"(?:[\w@$|]|!+(?=[\w@$|]))*")
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(r"[^\W_]+")
 _REPEATED = re.compile(r"([^\W\d_])\1+")
 
 
@@ -81,13 +84,16 @@ class Restorer:
         return "".join(reversed(letters))
 
     def read(self, token: str) -> str:
-        """The word behind ``token``; where it holds a ``!``, which may also end a word, then the words between those."""
-        between = [part for part in token.split("!") if part] if "!" in token else []
-        return " ".join(map(self.decode, [token, *between]))
+        """The word behind ``token``, then those between each ``_`` and ``!`` in it, which may also end a word."""
+        parts = dict.fromkeys([token, *token.split("_"), *re.split("[_!]", token)])
+        return " ".join(self.decode(part) for part in parts if part)
 
-    def restore(self, text: str) -> str:
-        """``text`` with the words around each cue of a disguise in plain letters."""
-        parts, end = [], 0
+    def restore(self, text: str) -> tuple[str, list[str]]:
+        """``text`` with the words around each cue of a disguise in plain letters, and its rows of characters set apart.
+
+        Such a row becomes one word, but may hold several.
+        """
+        parts, rows, end = [], [], 0
         for cue in _CUE.finditer(text):
             if cue.start() < end:
                 continue
@@ -96,16 +102,18 @@ class Restorer:
                 start -= 1
             stop = _RIGHT.match(text, cue.end()).end()
             token = text[start:stop]
+            if cue["apart"]:
+                rows.append(token)
             word = self.known.get(token)
             if word is None:
-                word = self.read(token)
+                word = self.decode(token) if cue["apart"] else self.read(token)
                 if len(self.known) > 100_000:
                     self.known.clear()
                 if len(token) <= _CACHED:
                     self.known[token] = word
             parts += text[end:start], word
             end = stop
-        return "".join([*parts, text[end:]])
+        return "".join([*parts, text[end:]]), rows
 
 
 def terms_of(word: str) -> set[str]:
@@ -137,7 +145,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, restorer: Restorer, most_lab
             clean: Counter[str] = Counter()
             toxic: set[tuple[str, str]] = set()
             for text, label in zip(batch.column("text"), batch.column("toxic")):
-                words = _WORD.findall(restorer.restore(text.as_py() or "").lower())
+                words = _WORD.findall(restorer.restore(text.as_py() or "")[0].lower())
                 if label.as_py():
                     around = dict(zip(words, zip(["", *words], [*words[1:], ""])))
                     toxic |= {term: " ".join(near) for w, near in around.items() for term in terms_of(w)}.items()
@@ -155,6 +163,27 @@ def learn_terms(docs: DataFrame, labels: DataFrame, restorer: Restorer, most_lab
     return dict(found.where("toxic > 2").select("term", lower.alias("share")).where(F.col("share") >= least).collect())
 
 
+def whole_words(shares: dict[str, float]) -> ahocorasick.Automaton:
+    """Finds the words among the terms of ``shares`` in a row of characters, with their length and share."""
+    words = ahocorasick.Automaton()
+    for term, share in sorted(shares.items(), key=lambda item: item[1]):
+        if not term.endswith("-") and (alike := term.translate(_ALIKE)):
+            words.add_word(alike, (len(alike), share))
+    words.make_automaton()
+    return words
+
+
+def share_inside(row: str, words: ahocorasick.Automaton) -> float:
+    """Greatest share of a word inside ``row``, characters set apart that don't show where words end.
+
+    Words of up to three letters stand by chance in many others, so they count
+    only with at most one more character on each side.
+    """
+    joined = row.lower().translate(_ALIKE)
+    return max((share for text in {joined, _REPEATED.sub(r"\1", joined)} if len(words)
+                for last, (n, share) in words.iter(text) if n > 3 or last <= n and last >= len(text) - 2), default=0.0)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000) -> DataFrame:
     """doc_id and toxicity_score (0 to 1) of every row of ``docs``.
 
@@ -164,18 +193,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000
     """
     restorer = Restorer(count_letters(docs))
     shares = learn_terms(docs, labels, restorer, most_labelled)
-    model = docs.sparkSession.sparkContext.broadcast((restorer, shares))
+    model = docs.sparkSession.sparkContext.broadcast((restorer, shares, whole_words(shares)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, shares = model.value
+        restorer, shares, inner = model.value
         known: dict[str, float] = {}
         for batch in batches:
             scores = []
             for text in batch.column("text"):
-                words = set(_WORD.findall(restorer.restore(text.as_py() or "").lower()))
+                plain, rows = restorer.restore(text.as_py() or "")
+                words = set(_WORD.findall(plain.lower()))
                 for word in (w for w in words if w not in known):
                     known[word] = max(shares.get(term, 0.0) for term in terms_of(word))
-                scores.append(max(map(known.__getitem__, words), default=0.0))
+                scores.append(max([0.0, *map(known.__getitem__, words), *(share_inside(row, inner) for row in rows)]))
             if len(known) > 200_000:
                 known.clear()
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "toxicity_score"])

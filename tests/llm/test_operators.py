@@ -197,6 +197,21 @@ def test_respelled_toxic_words_are_found(spark):
     assert [t for k, t in enumerate(clean, 400 + len(hidden)) if score[k] >= 0.3] == []
 
 
+def test_toxic_words_are_found_beside_others_without_a_gap(spark):
+    """The disguised words are made up for the test."""
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(WORDS, k=40) + [rng.choice(["idiot", "worthless", "fag"])] * (k % 4 == 0) + rng.choices(WORDS, k=3))
+             for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
+    hidden = ["red a i d i o t tree", "y o u i d i o t", "y.o.u.1.d.1.0.t", "t h e w o r t h l e s s o n e", "i d i i o t",
+              "a f a g", "the_1diot_of", "the_!d!ot", "the_i_d_i_o_t"]
+    clean = ["t h e r e d t r e e", "1 2 3 4 5 6 7 8 9 0", "s o f a g r e e n"]
+    rows = spark.createDataFrame(list(enumerate(texts + hidden + clean)), "doc_id long, text string")
+    score = {r.doc_id: r.toxicity_score for r in toxicity.score_toxicity(rows, labels).collect()}
+    assert [t for k, t in enumerate(hidden, 400) if score[k] < 0.3] == []
+    assert [t for k, t in enumerate(clean, 400 + len(hidden)) if score[k] >= 0.3] == []
+
+
 def test_urls_meet_the_list_of_their_day(spark):
     entries = spark.createDataFrame([
         ("bad.org", "2024-01-10", True), ("bad.org", "2024-01-20", True), ("bad.org", "2024-02-01", False),
