@@ -41,14 +41,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates, once.
+    """Keep the document with the largest doc_id of each group of near-duplicates, once.
 
+    Of copies this is the one in which ``drop_shared_lines`` leaves their shared lines.
     Documents without an id cannot be told apart in later stages and go.
     """
-    first = near_duplicates(docs, shingle=3, distance=3).where("doc_id = component_id").select("doc_id").distinct()
+    last = near_duplicates(docs, shingle=3, distance=3).groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
     rows = Window.partitionBy("doc_id").orderBy("text")
     own = apart(docs)
-    return (own.join(first, "doc_id", "left_semi").withColumn("row", F.row_number().over(rows))
+    return (own.join(last, "doc_id", "left_semi").withColumn("row", F.row_number().over(rows))
             .where("row = 1").select(own.columns).toDF(*docs.columns))
 
 

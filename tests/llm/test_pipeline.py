@@ -43,11 +43,21 @@ def test_stages_keep_columns_and_take_odd_rows(spark, folder):
 def test_copies_and_benchmark_passages_go(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     one_each = [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, folder).collect()]
-    assert len(one_each) == len(set(one_each)) and {3, 5} <= set(one_each) and 60 not in one_each
+    assert len(one_each) == len(set(one_each)) and {5, 60} <= set(one_each) and 3 not in one_each
     clean = {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()}
     assert clean == {r.doc_id for r in docs.collect()} - {61}
 
 
+def test_shared_lines_outlive_their_copies(spark, folder):
+    rng = random.Random(12)
+    line = "a line that many documents share"
+    body = " ".join(rng.choices(WORDS, k=5000))
+    texts = [" ".join(rng.choices(WORDS, k=90)), body, body]
+    docs = spark.createDataFrame([(k, f"{t}\n{line}", 0) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each(spark, corpus_pipeline.drop_shared_lines(spark, docs, folder), folder).collect()
+    assert len(kept) == 2 and sum(line in r.text for r in kept) == 1
+
+
 def test_repeated_rows_stay_single_in_the_mix(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     mixed = corpus_pipeline.mix(spark, docs, folder)
