@@ -7,7 +7,7 @@ that a lost executor never sets the pipeline back by more than a stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewise.llm.decontamination import find_benchmarks
@@ -44,13 +44,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep the document with the largest doc_id of each group of near-duplicates, once.
 
     Of copies this is the one in which ``drop_shared_lines`` leaves their shared lines.
-    Documents without an id cannot be told apart in later stages and go.
+    A row is told by its id and text, so rows without an id or with the same one stay
+    unless they are near-duplicates.
     """
-    last = near_duplicates(docs, shingle=3, distance=3).groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
-    rows = Window.partitionBy("doc_id").orderBy("text")
     own = apart(docs)
-    return (own.join(last, "doc_id", "left_semi").withColumn("row", F.row_number().over(rows))
-            .where("row = 1").select(own.columns).toDF(*docs.columns))
+    keyed = own.select(F.struct("doc_id", F.xxhash64("text").alias("copy")).alias("doc_id"), "text")
+    last = (near_duplicates(keyed, shingle=3, distance=3).groupBy("component_id").agg(F.max("doc_id").alias("last"))
+            .select(F.col("last.doc_id").alias("last_id"), F.col("last.copy").alias("last_copy")))
+    same = F.col("doc_id").eqNullSafe(F.col("last_id")) & (F.xxhash64("text") == F.col("last_copy"))
+    return (own.join(last, same, "left_semi").withColumn("copy", F.xxhash64("text")).dropDuplicates(["doc_id", "copy"])
+            .select(own.columns).toDF(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_shared_lines_outlive_their_copies(spark, folder):
     assert len(kept) == 2 and sum(line in r.text for r in kept) == 1
 
 
+def test_only_near_duplicates_replace_one_another(spark, folder):
+    rng = random.Random(13)
+    a, b, c, d = (" ".join(rng.choices(WORDS, k=90)) for _ in range(4))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (8, a)], "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, folder).collect()]
+    assert len(kept) == 4 and set(kept) == {(None, b), (7, c), (7, d), (8, a)}
+
+
 def test_repeated_rows_stay_single_in_the_mix(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     mixed = corpus_pipeline.mix(spark, docs, folder)
