@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -27,7 +28,7 @@ _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(
 _VALUE = re.compile(r"\s*[=:]\s*(\S{8,})")
 _KEY_ID = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
-_CUES = {"iban": "IBAN", "secret": ("password", "passwd", "api_key", "secret")}
+_CUES = {"iban": "IBAN", "secret": ("password", "passwd", "api_key", "secret", "token")}
 
 
 @lru_cache(maxsize=1)
@@ -36,7 +37,8 @@ def _anchors() -> ahocorasick.Automaton:
     for digit in "0123456789":
         found.add_word(digit, "digit")
     for cue in _CUES["secret"]:
-        found.add_word(cue, "secret")
+        for letters in product(*({c, c.upper()} for c in cue)):
+            found.add_word("".join(letters), "secret")
     for cue, kind in (("@", "email"), ("+", "phone"), ("://", "login_url"), (_CUES["iban"], "iban"), ("AKIA", "key_id")):
         found.add_word(cue, kind)
     found.make_automaton()
@@ -70,7 +72,7 @@ def find_spans(text: str) -> list[Span]:
     over a dotted domain; addresses need four parts up to 255; cards 13 to 19
     digits and a right check digit; phones 9 to 15 digits.  Also found: URLs
     with a user's password, account numbers after their cue that pass their
-    checksum, and values after cues of credentials.
+    checksum, and values after cues of credentials in any case.
     """
     spans: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     past = dict.fromkeys((*KINDS, "card"), 0)

@@ -132,6 +132,13 @@ def test_other_personal_data():
         "email": "secret@host.org", "iban": "DE89 3704 0044 0532 0130 00", "login_url": "https://ann:secret@host.org", "secret": "hunter2hunter2"}
 
 
+def test_credentials_follow_cues_in_any_case():
+    """The credentials are made up for the test."""
+    for cue in ("token = ", "TOKEN=", "PASSWORD=", "Api_Key: ", "İ secret="):
+        text = f"{cue}0123abcd4567 end"
+        assert [text[a:b] for kind, a, b in personal_data.find_spans(text) if kind == "secret"] == ["0123abcd4567"]
+
+
 def test_token_counts_of_parts_equal_whole_texts(docs, empty):
     from tokenizers import Tokenizer
 
