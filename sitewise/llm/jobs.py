@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewise.llm.byte_pairs import decode_tokens, encode_texts
 from sitewise.llm.decontamination import find_benchmarks
 from sitewise.llm.line_dedup import dedup_lines
 from sitewise.llm.mixing import mix_sources
@@ -18,6 +19,7 @@ from sitewise.llm.personal_data import BASE_KINDS, find_personal_data, listed
 from sitewise.llm.quality_classifier import score_quality
 from sitewise.llm.quality_rules import judge_quality
 from sitewise.llm.simhash import hex_digits, near_duplicates
+from sitewise.llm.token_alignment import align_tokens, rate_links
 from sitewise.llm.token_counts import count_tokens
 from sitewise.llm.toxicity import held_out, score_toxicity
 
@@ -26,6 +28,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels of the documents that are not held out."""
     return _table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
@@ -42,8 +48,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 
     ``tokenizers`` is the folder of tokenizer files, by default TOKENIZER_DIR.
     """
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts = count_tokens(_table(spark, folder, "documents"), path)
+    counts = count_tokens(_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json", tokenizers))
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
@@ -101,3 +106,28 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest doc_id it is linked to."""
     linked = near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
     return linked.withColumn("fingerprint", hex_digits(F.col("fingerprint")))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of each document, and digests of them and of the text they decode to.
+
+    ``tokenizers`` is the folder of tokenizer files, by default TOKENIZER_DIR.
+    """
+    path = _tokenizer_file("byte_bpe_50k.json", tokenizers)
+    tokens = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), path)
+    return decode_tokens(tokens, path).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers lie over one another in each document.
+
+    ``tokenizers`` is the folder of tokenizer files, by default TOKENIZER_DIR.
+    """
+    aligned = align_tokens(_table(spark, folder, "documents").select("doc_id", "text"),
+                           _tokenizer_file("byte_bpe_50k.json", tokenizers),
+                           _tokenizer_file("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
