@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 # Words of a text as byte-level vocabularies cut them.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # No word crosses the place before a space that something visible follows.
 _PARTS = re.compile(r"(?= \S)")
 NEVER = 1 << 60
@@ -159,9 +159,9 @@ class Vocabulary:
     def encode_part(self, part: str) -> bytes:
         """Tokens of a part of a text as 32-bit numbers."""
         if part.isascii():
-            return b"".join(map(self.words.__getitem__, _WORDS.findall(part)))
+            return b"".join(map(self.words.__getitem__, WORDS.findall(part)))
         shown = part if self.newer_letters.keys().isdisjoint(map(ord, part)) else part.translate(self.newer_letters)
-        return b"".join(self.words[part[slice(*word.span())]] for word in _WORDS.finditer(shown))
+        return b"".join(self.words[part[slice(*word.span())]] for word in WORDS.finditer(shown))
 
     def encode(self, text: str, special: bool = True) -> np.ndarray:
         """Tokens of ``text``; strings of special tokens inside it are those tokens, or plain text."""

@@ -8,6 +8,7 @@ again, so each is aligned once and remembered by its token ids.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewise.llm.byte_pairs import OffsetTable, Remembered, vocabulary
+from sitewise.llm.byte_pairs import WORDS, OffsetTable, Remembered, vocabulary
 from sitewise.llm.shared import written
 
 ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string",
            "links": "array<struct<a_id: int, b_id: int, n: long>>"}
 NOTHING = np.empty(0, np.int32)
+# White space that overflows the stack of the faster encoder; the other one gives the same tokens.
+_LONG_GAP = re.compile(r"\s{5000}")
 
 
 def piece_bytes(model) -> list[bytes]:
@@ -36,8 +39,11 @@ class Aligner:
 
     def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
 
         self.vocabulary = vocabulary(byte_file)
+        # This library ranks merges by the ids of their tokens, which byte-level vocabularies number in that order.
+        self.encoding = Encoding(byte_file, pat_str=WORDS.pattern, mergeable_ranks=self.vocabulary.ids, special_tokens={})
         self.model = SentencePieceProcessor(model_file=piece_file)
         pieces = piece_bytes(self.model)
         self.tables = self.vocabulary.table, OffsetTable(pieces)
@@ -77,7 +83,8 @@ class Aligner:
         """Tokens of both sides; none if they do not give back the text behind a space."""
         if not text:
             return NOTHING, NOTHING
-        a = self.vocabulary.encode(" " + text, special=False)
+        a = (self.vocabulary.encode(" " + text, special=False) if _LONG_GAP.search(text)
+             else np.array(self.encoding.encode_ordinary(" " + text), np.int32))
         b = np.array(self.model.encode(text), np.int32)
         whole = b" " + text.encode()
         return (a, b) if self.tables[0].join(a) == whole == self.tables[1].join(b) else (NOTHING, NOTHING)

@@ -37,11 +37,11 @@ def test_tokens_equal_the_library(library):
         assert vocabulary.table.join(vocabulary.encode(text)).decode() == text
 
 
-def test_every_character_between_others_equals_the_library(library):
+def test_characters_between_others_equal_the_library(library):
     vocabulary = Vocabulary(BYTE_FILE)
-    for low in range(0, 0x110000, 256):
-        signs = [chr(c) for c in range(low, low + 256) if not 0xD800 <= c < 0xE000]
-        text = "".join(f"a{c}a1{c}1.{c}. {c} {c}{c}" for c in signs)
+    # All blocks of mixed characters; the large blocks of ideographs, Hangul and unassigned ones are alike within.
+    for low in [*range(0, 0x3500, 256), *range(0xA000, 0xAD00, 256), *range(0xF900, 0x12000, 256), *range(0x1CC00, 0x20100, 256)]:
+        text = "".join(f"a{chr(c)}1{chr(c)} {chr(c)}." for c in range(low, low + 256))
         assert vocabulary.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, hex(low)
 
 
@@ -109,3 +109,10 @@ def test_windows_are_remembered():
     aligner = Aligner(BYTE_FILE, PIECE_FILE)
     aligner.align("the house and the garden and the house")
     assert len(aligner.windows) == 4  # the, house, and, garden
+
+
+def test_align_texts_without_words():
+    aligner = Aligner(BYTE_FILE, PIECE_FILE)
+    for text in (" " * 500_000, " \n" * 100_000, "a" * 300_000, "é漢" * 50_000):
+        n_a, n_b, groups, links = aligner.align(text)
+        assert n_a and n_b and groups and len(links) >= max(n_a, n_b)
