@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewise.operators import anonymous
 from sitewise.plans import analysis as an
 from sitewise.plans import mart_queries as mq
-from sitewise.plans import marts, operations as ops, pipeline, published, quality as dq, silver
+from sitewise.plans import marts, openings, operations as ops, pipeline, published, quality as dq, silver
+from sitewise.session import checkpoint_dir
 from sitewise.sources import bronze as bronze_io
 from sitewise.sources import csv_export
 from sitewise.sources.raw import RAW_TABLES, read_raw
@@ -326,6 +327,15 @@ def expansion_shortlist(spark, root):
                                   clean_crm(spark, root), clean_economic(spark, root))
 
 
+def opening_plan(spark, root):
+    """Sites for the new stores each county needs, from the marts as written."""
+    checkpoint_dir(spark)
+    counties, rivals = dim_county(spark, root).checkpoint(), clean_competitor_stores(spark, root)
+    return openings.opening_plan(marts.market_gap(counties, clean_pos(spark, root)),
+                                 marts.location_scoring(clean_locations(spark, root), counties, rivals),
+                                 expansion_shortlist(spark, root))
+
+
 # ------------------------------------------------------------ operational reports
 
 def active_roster(spark, root):
@@ -515,55 +525,59 @@ def defect_census(spark, root):
 # ------------------------------------------------------- loads, exports, repairs
 
 def _area(spark, root: str, name: str) -> str:
-    """A folder of the warehouse for the present files of this input folder and job family."""
-    key = hashlib.sha256(f"{root}|{input_signature(spark, root)}".encode()).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/{key}/{name}"
+    """The lasting folder of this input path and job family in the warehouse."""
+    return f"{warehouse_dir(spark)}/{hashlib.sha256(root.encode()).hexdigest()[:12]}/{name}"
 
 
 def _tables(spark, root):
     return {t: raw(spark, root, t) for t in RAW_TABLES}
 
 
-def _ensure_bronze(spark, root) -> str:
-    bronze = _area(spark, root, "bronze")
-    if VersionedStore(spark, bronze).current() is None:
-        bronze_io.load_bronze(spark, root, bronze)
-    return bronze
-
-
 def load_bronze(spark, root):
     return bronze_io.load_bronze(spark, root, _area(spark, root, "bronze"))
 
 
-def load_silver(spark, root):
-    return pipeline.load_silver(spark, _ensure_bronze(spark, root), _area(spark, root, "silver"), AS_OF)
+def _fresh_bronze(spark, root) -> VersionedStore:
+    """The published bronze, loaded anew if the input files have changed since."""
+    bronze = VersionedStore(spark, _area(spark, root, "bronze"))
+    manifest = bronze.current()
+    if manifest is None or manifest["input"] != input_signature(spark, root):
+        load_bronze(spark, root)
+    return bronze.pinned()
 
 
-def _ensure_silver(spark, root) -> str:
-    silver_root = _area(spark, root, "silver")
-    if VersionedStore(spark, silver_root).current() is None:
-        pipeline.load_silver(spark, _ensure_bronze(spark, root), silver_root, AS_OF)
-    return silver_root
+def load_silver(spark, root):
+    bronze = _fresh_bronze(spark, root)
+    return pipeline.load_silver(spark, bronze.root, _area(spark, root, "silver"), AS_OF, bronze.run_id)
 
 
 def refresh_gold(spark, root):
-    return pipeline.refresh_gold(spark, _ensure_silver(spark, root), _area(spark, root, "gold"), AS_OF)
-
-
-def _ensure_gold(spark, root) -> str:
-    gold_root = _area(spark, root, "gold")
-    if VersionedStore(spark, gold_root).current() is None:
+    """Gold from silver as published, which is loaded first if the input files have changed since."""
+    found, bronze = VersionedStore(spark, _area(spark, root, "silver")), _fresh_bronze(spark, root)
+    manifest = found.current()
+    if manifest is None or manifest["bronze_run"] != bronze.run_id:
+        load_silver(spark, root)
+    found = found.pinned()
+    return pipeline.refresh_gold(spark, found.root, _area(spark, root, "gold"), AS_OF, found.run_id)
+
+
+def _published_gold(spark, root) -> VersionedStore:
+    """Gold as published last; built only if there is none."""
+    found = VersionedStore(spark, _area(spark, root, "gold"))
+    if found.current() is None:
         refresh_gold(spark, root)
-    return gold_root
+    return found.pinned()
 
 
 def publish_reports(spark, root):
-    return published.publish_reports(spark, _ensure_gold(spark, root), _area(spark, root, "reports"))
+    return published.publish_reports(spark, _published_gold(spark, root).root, _area(spark, root, "reports"))
 
 
 def reconcile_layers(spark, root):
-    return published.reconcile_layers(VersionedStore(spark, _ensure_silver(spark, root)),
-                                      VersionedStore(spark, _ensure_gold(spark, root)))
+    """Account for the published gold against the silver run that it was made from."""
+    gold = _published_gold(spark, root)
+    made_from = gold.current()["silver_run"]
+    return published.reconcile_layers(VersionedStore(spark, _area(spark, root, "silver"), made_from), gold)
 
 
 def full_refresh(spark, root):

@@ -3,9 +3,10 @@
 Parquet has no multi-table transaction, so a layer (bronze, silver, gold, an
 export) is written as a run under ``<root>/runs/<run_id>/`` and published by
 writing one small, immutable manifest file under ``<root>/_published/``.
-Readers resolve the newest published run, so a failed or interrupted run is
-never seen and the previous run stays readable.  Nothing is ever deleted:
-earlier runs remain until an operator prunes them.
+Readers resolve the run of the newest manifest, so a failed or interrupted run
+is never seen and the previous run stays readable.  An earlier run becomes
+current again by another manifest.  Nothing is ever deleted: earlier runs
+remain until an operator prunes them.
 
 File-system access goes through Hadoop's FileSystem API, so the same code
 works on local disk, HDFS and object stores.
@@ -129,16 +130,31 @@ class VersionedStore:
         return path
 
     def publish(self, run_id: str, info: dict) -> None:
-        """Make ``run_id`` the current run by writing its manifest (one new file)."""
+        """Make ``run_id`` the current run by writing a manifest (one new file)."""
         body = json.dumps({"run_id": run_id, **info}, sort_keys=True, default=str)
-        write_text(self.spark, f"{self.root}/_published/{run_id}.json", body)
+        write_text(self.spark, f"{self.root}/_published/{new_run_id()}_{run_id}.json", body)
+
+    def _manifests(self) -> list[str]:
+        return [n for n in list_names(self.spark, f"{self.root}/_published") if n.endswith(".json")]
+
+    def _manifest(self, name: str) -> dict:
+        return json.loads(read_text(self.spark, f"{self.root}/_published/{name}"))
 
     def current(self) -> dict | None:
-        """Manifest of the newest published run, or None."""
-        names = [n for n in list_names(self.spark, f"{self.root}/_published") if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(read_text(self.spark, f"{self.root}/_published/{names[-1]}"))
+        """Manifest of the run that is read: the one the store is pinned to, or the one published last."""
+        names = [n for n in self._manifests() if not self.run_id or n.endswith(f"_{self.run_id}.json")]
+        return self._manifest(names[-1]) if names else None
+
+    def make_current(self, run_id: str) -> bool:
+        """Publish an earlier run again unless it is current; False if its tables or manifest are gone."""
+        current = self.current()
+        if current and current["run_id"] == run_id:
+            return True
+        names = [n for n in self._manifests() if n.endswith(f"_{run_id}.json")]
+        if not names or not exists(self.spark, f"{self.root}/runs/{run_id}"):
+            return False
+        self.publish(run_id, self._manifest(names[-1]))
+        return True
 
     def read(self, table: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
         """Read ``table`` from the current published run, or from the one the store is pinned to."""

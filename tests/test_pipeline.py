@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sitewise.plans.pipeline import full_refresh, load_silver, refresh_gold
+from sitewise.plans.pipeline import full_refresh, layer_content, load_silver, refresh_gold
 from sitewise.sources.bronze import load_bronze, load_summary, profile_layer
 from sitewise.sources.csv_export import export_csv, read_export
 from sitewise.sources.raw import RAW_TABLES, read_raw
@@ -78,6 +78,60 @@ def test_full_refresh_resumes(spark, small, scratch):
     assert len(list_names(spark, f"{wh}/gold/runs")) == runs      # nothing recomputed
 
 
+def test_full_refresh_of_changing_input_ends_with_its_own_tables(spark, small, scratch):
+    other = f"{scratch}/other"
+    for t in RAW_TABLES:  # the same tables with fewer customers
+        df = read_raw(spark, small, t)
+        (df.where("crc32(customer_id) % 2 = 0") if t == "crm" else df).write.parquet(f"{other}/{t}.parquet")
+    wh = f"{scratch}/lake"
+
+    def content():
+        return {layer: layer_content(VersionedStore(spark, f"{wh}/{layer}")) for layer in ("bronze", "silver", "gold")}
+
+    first = full_refresh(spark, small, wh).collect()
+    mine = content()
+    full_refresh(spark, other, wh)
+    theirs = content()
+    assert all(mine[layer] != theirs[layer] for layer in mine)
+    assert full_refresh(spark, small, wh).collect() == first and content() == mine
+    assert len(list_names(spark, f"{wh}/silver/runs")) == 2
+
+
+def test_named_jobs_keep_silver_after_a_faulty_delivery(spark, small, scratch):
+    from sitewise import jobs
+    root = f"{scratch}/delivery"
+    for t in RAW_TABLES:
+        read_raw(spark, small, t).write.parquet(f"{root}/{t}.parquet")
+    jobs.load_silver(spark, root)
+    silver = VersionedStore(spark, jobs._area(spark, root, "silver"))
+    before = layer_content(silver)
+    # A deliberately corrupted store size, made up for the test.
+    read_raw(spark, small, "stores").withColumn("size_sqm", F.lit("0")).write.mode("overwrite").parquet(f"{root}/stores.parquet")
+    with pytest.raises(RuntimeError, match="size_sqm"):
+        jobs.load_silver(spark, root)
+    assert layer_content(silver) == before
+    with pytest.raises(RuntimeError, match="size_sqm"):
+        jobs.refresh_gold(spark, root)
+    assert VersionedStore(spark, jobs._area(spark, root, "gold")).current() is None
+
+
+def test_gold_reads_one_silver_run(spark, small, scratch, monkeypatch):
+    load_bronze(spark, small, f"{scratch}/bronze")
+    load_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    store = VersionedStore(spark, f"{scratch}/silver")
+    run = store.current()["run_id"]
+    read = VersionedStore.read
+
+    def publish_meanwhile(self, table, *args):
+        if self.root == store.root and store.current()["run_id"] == run:
+            store.publish("another-run", {"tables": {}})  # its tables do not exist
+        return read(self, table, *args)
+
+    monkeypatch.setattr(VersionedStore, "read", publish_meanwhile)
+    assert len(refresh_gold(spark, f"{scratch}/silver", f"{scratch}/gold").collect()) == 7
+    assert VersionedStore(spark, f"{scratch}/gold").current()["silver_run"] == run
+
+
 def test_summary_profile_and_csv_round_trip(spark, small, scratch):
     tables = {t: read_raw(spark, small, t) for t in RAW_TABLES}
     summary = {r.table_name: r.row_count for r in load_summary(tables).collect()}
