@@ -486,13 +486,12 @@ def scenario_rankings(priority: DataFrame, k: int = 10,
         "scenario", F.col("rank").cast("int"), "county_id", "county_name", "scenario_score")
 
 
-def stable_markets(rankings: DataFrame) -> DataFrame:
-    """Counties in the top k of every scenario, with their base rank."""
-    n = len(SCENARIOS)
+def stable_markets(rankings: DataFrame, scenarios: int = len(SCENARIOS)) -> DataFrame:
+    """Counties in the top k of every scenario, with their base rank; ``scenarios`` tells how many were ranked."""
     return (rankings.groupBy("county_id", "county_name").agg(
         F.countDistinct("scenario").alias("_n"),
         F.max(F.when(F.col("scenario") == "base", F.col("rank"))).alias("base_rank"))
-        .filter(F.col("_n") == n).select("county_id", "county_name",
+        .filter(F.col("_n") == scenarios).select("county_id", "county_name",
                                          F.col("base_rank").cast("int")))
 
 

@@ -474,10 +474,9 @@ def competitive_intensity(dc: DataFrame, competitor_stores: DataFrame,
     pop = F.col("population_2023")
     share = _div0(F.lit(100) * ours, ours + rivals).cast("decimal(5,2)")
     s = share / F.lit(100)
-    s2 = (s * s).cast("decimal(10,4)")
-    rest = ((F.lit(1) - s) * (F.lit(1) - s)).cast("decimal(10,4)")
-    hhi = F.when(rivals > 0, s2 + rest / rivals).otherwise(s2)
-    per100k = _div0(F.lit(100000) * ours, pop).cast("decimal(10,4)")
+    rest = (F.lit(1) - s) * (F.lit(1) - s)
+    hhi = F.when(rivals > 0, s * s + rest / rivals).otherwise(s * s).cast("decimal(5,4)")
+    per100k = _div0(F.lit(100000) * (ours + rivals), pop).cast("decimal(10,4)")
     rivals100k = _div0(F.lit(100000) * rivals, pop).cast("decimal(10,4)")
     size = F.coalesce(F.col("avg_competitor_size"), F.lit(0))
     intensity = (dec("0.3") * F.least(rivals100k, F.lit(100))
@@ -488,7 +487,7 @@ def competitive_intensity(dc: DataFrame, competitor_stores: DataFrame,
     level = (F.when(intensity > 80, "Very High").when(intensity > 60, "High")
              .when(intensity > 40, "Moderate").otherwise("Low"))
     # The barrier uses the index as reported, to four places.
-    barrier = dec("0.6") * intensity + F.lit(40) * hhi.cast("decimal(5,4)")
+    barrier = dec("0.6") * intensity + F.lit(40) * hhi
     strategy = (F.when(intensity > 80, "Avoid - High Competition")
                  .when((intensity > 60) & (share < 20), "Defend - Strong Competition")
                  .when((intensity > 40) & (share > 50), "Expand - Dominant Position")
@@ -501,8 +500,8 @@ def competitive_intensity(dc: DataFrame, competitor_stores: DataFrame,
         "county_name", (ours + rivals).cast("int").alias("total_stores"),
         ours.cast("int").alias("our_store_count"), rivals.cast("int").alias("competitor_store_count"),
         share.alias("market_share_percentage"), pop.cast("int").alias("population"),
-        (per100k + rivals100k).cast("decimal(10,4)").alias("stores_per_100k"), rivals100k.alias("competitors_per_100k"),
-        hhi.cast("decimal(5,4)").alias("herfindahl_index"),
+        per100k.alias("stores_per_100k"), rivals100k.alias("competitors_per_100k"),
+        hhi.alias("herfindahl_index"),
         F.coalesce(F.nullif(F.col("rival_list"), F.lit("")),
                    F.lit("No Competitors")).alias("top_3_competitors"),
         size.cast("decimal(10,2)").alias("avg_competitor_size"),

@@ -22,18 +22,16 @@ m0 AS (
   FROM dim_county d LEFT JOIN per_county p ON p.ckey = lower(trim(d.county_name))),
 m1 AS (
   SELECT *, CAST(CAST(CASE WHEN ours + rivals = 0 THEN 0.0 ELSE 100.0 * ours / (ours + rivals) END AS VARCHAR) AS DECIMAL(5,2)) AS share,
-         CAST(CAST(CASE WHEN pop = 0 THEN 0.0 ELSE 100000.0 * ours / pop END AS VARCHAR) AS DECIMAL(10,4)) AS per100k,
+         CAST(CAST(CASE WHEN pop = 0 THEN 0.0 ELSE 100000.0 * (ours + rivals) / pop END AS VARCHAR) AS DECIMAL(10,4)) AS per100k,
          CAST(CAST(CASE WHEN pop = 0 THEN 0.0 ELSE 100000.0 * rivals / pop END AS VARCHAR) AS DECIMAL(10,4)) AS rivals100k
   FROM m0),
 m2 AS (
-  SELECT *,
-         -- squares of the share fraction and of its complement, half up to 4 places, in 1e-4 units
-         CAST(floor(share * share + 0.5) AS BIGINT) AS s2_units,
-         CAST(floor((100 - share) * (100 - share) + 0.5) AS BIGINT) AS rest_units
-  FROM m1),
+  -- the share in hundredths of a percent, so that the index is exact until it is rounded
+  SELECT *, CAST(share * 100 AS BIGINT) AS u FROM m1),
 m3 AS (
   SELECT *,
-         CAST(CASE WHEN rivals > 0 THEN s2_units + (2 * rest_units + rivals) // (2 * rivals) ELSE s2_units END AS DECIMAL(38,0)) * 0.0001 AS hhi,
+         CAST(CASE WHEN rivals > 0 THEN (2 * (rivals * u * u + (10000 - u) * (10000 - u)) + 10000 * rivals) // (20000 * rivals)
+                   ELSE (u * u + 5000) // 10000 END AS DECIMAL(38,0)) * 0.0001 AS hhi,
          CAST(0.3 * least(rivals100k, 100) + 2 * least(named_chains, 10)
               + CASE WHEN size > 300 THEN 10 WHEN size > 200 THEN 6 WHEN size > 100 THEN 3 ELSE 0 END
               + CASE WHEN share < 30 THEN 30 WHEN share < 50 THEN 20 WHEN share < 70 THEN 10 ELSE 0 END AS DECIMAL(18,2)) AS intensity
@@ -41,7 +39,7 @@ m3 AS (
 competitive_intensity AS (
   SELECT county_name, CAST(ours + rivals AS INTEGER) AS total_stores, CAST(ours AS INTEGER) AS our_store_count,
          CAST(rivals AS INTEGER) AS competitor_store_count, share AS market_share_percentage, CAST(pop AS INTEGER) AS population,
-         CAST(per100k + rivals100k AS DECIMAL(10,4)) AS stores_per_100k, rivals100k AS competitors_per_100k, CAST(hhi AS DECIMAL(5,4)) AS herfindahl_index,
+         per100k AS stores_per_100k, rivals100k AS competitors_per_100k, CAST(hhi AS DECIMAL(5,4)) AS herfindahl_index,
          coalesce(nullif(rival_list, ''), 'No Competitors') AS top_3_competitors,
          CAST(size AS DECIMAL(10,2)) AS avg_competitor_size, intensity AS competitive_intensity_score,
          CASE WHEN intensity > 80 THEN 'Very High' WHEN intensity > 60 THEN 'High' WHEN intensity > 40 THEN 'Moderate'

@@ -205,3 +205,16 @@ def test_marts_on_sample_data_have_unique_keys(spark, small):
     assert by_month == total
     for df in [cv, dc, *t.values()]:
         df.unpersist()
+
+
+def test_competition_figures_round_once(spark):
+    counties = spark.createDataFrame([("One", 1, 300_000), ("Many", 1, 700_000), ("Alone", 2, 0)],
+                                     "county_name string, store_count int, population_2023 int")
+    rivals = spark.createDataFrame([("one", "C1", 250)] + [("MANY", "C1", 250)] * 26, "county string, competitor_id string, store_size_sqm int")
+    chains = spark.createDataFrame([("C1", "Chain")], "competitor_id string, competitor_name string")
+    found = {r.county_name: (str(r.stores_per_100k), str(r.competitors_per_100k), str(r.market_share_percentage), str(r.herfindahl_index))
+             for r in marts.competitive_intensity(counties, rivals, chains).collect()}
+    assert found == {
+        "One": ("0.6667", "0.3333", "50.00", "0.5000"),    # 200,000 / 300,000; 0.25 + 0.25 / 1
+        "Many": ("3.8571", "3.7143", "3.70", "0.0370"),    # 2,700,000 / 700,000; 0.00136900 + 0.92736900 / 26 = 0.03703727
+        "Alone": ("0.0000", "0.0000", "100.00", "1.0000")}
