@@ -9,9 +9,9 @@ again, so each is aligned once and remembered by its token ids.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,8 @@ class Aligner:
         self.tables = self.vocabulary.table, OffsetTable(pieces)
         self.spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in (self.vocabulary.tokens, pieces)]
         self.sizes = [table.sizes.tolist() for table in self.tables]
-        self.windows = Remembered(self.align_window, longest=128)
+        self.names = list(map(str, range(max(map(len, self.sizes)))))
+        self.windows = Remembered(self.align_window, most=450_000, longest=128)
 
     def align_window(self, window: bytes) -> tuple[str, bytes]:
         """Groups and links of the A tokens before the -1 in ``window`` and the B tokens behind it.
@@ -57,37 +58,40 @@ class Aligner:
         Groups end where tokens of both sides end.  A link is a 64-bit number
         with the A id in its upper half.
         """
-        ids = np.frombuffer(window, np.int32).tolist()
+        ids = memoryview(window).cast("i").tolist()
         middle = ids.index(-1)
         a, b = ids[:middle], ids[middle + 1:]
-        a_size, b_size = self.sizes
+        (a_size, b_size), names = self.sizes, self.names
         groups, links = [], []
         i = j = first_a = first_b = 0
         ahead = a_size[a[0]] - b_size[b[0]]  # bytes by which A's token ends behind B's
         while True:
             links.append(a[i] << 32 | b[j])
-            if ahead == 0:
-                groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j + 1])))
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    return ";".join(groups), np.array(links, np.int64).tobytes()
-            step_a, step_b = ahead <= 0, ahead >= 0
-            if step_a:
+            if ahead < 0:
                 i += 1
                 ahead += a_size[a[i]]
-            if step_b:
+            elif ahead:
                 j += 1
                 ahead -= b_size[b[j]]
+            else:
+                if i == first_a and j == first_b:
+                    groups.append(names[a[i]] + "|" + names[b[j]])
+                else:
+                    groups.append(",".join([names[k] for k in a[first_a:i + 1]]) + "|"
+                                  + ",".join([names[k] for k in b[first_b:j + 1]]))
+                i, j = first_a, first_b = i + 1, j + 1
+                if i == middle:
+                    return ";".join(groups), array("q", links).tobytes()
+                ahead = a_size[a[i]] - b_size[b[j]]
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of both sides; none if they do not give back the text behind a space."""
+        """Tokens of both sides; none if B's do not give back the text behind a space, as A's always do."""
         if not text:
             return NOTHING, NOTHING
         a = (self.vocabulary.encode(" " + text, special=False) if _LONG_GAP.search(text)
              else np.array(self.encoding.encode_ordinary(" " + text), np.int32))
         b = np.array(self.model.encode(text), np.int32)
-        whole = b" " + text.encode()
-        return (a, b) if self.tables[0].join(a) == whole == self.tables[1].join(b) else (NOTHING, NOTHING)
+        return (a, b) if self.tables[1].join(b) == b" " + text.encode() else (NOTHING, NOTHING)
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """Tokens of A and B, groups and links of a text."""
@@ -103,10 +107,11 @@ class Aligner:
         # Both sides start with the space before the text, so the first window starts at 0.
         cuts_a = [*(4 * starts[0][1][in_a]).tolist(), 4 * len(a)]
         cuts_b = [*(4 * starts[1][1][in_b]).tolist(), 4 * len(b)]
-        a_bytes, b_bytes, middle = a.tobytes(), b.tobytes(), np.int32(-1).tobytes()
-        found = [self.windows[a_bytes[i:k] + middle + b_bytes[j:m]]
-                 for (i, k), (j, m) in zip(pairwise(cuts_a), pairwise(cuts_b))]
-        return len(a), len(b), ";".join([f[0] for f in found]), np.frombuffer(b"".join([f[1] for f in found]), np.int64)
+        a_windows = map(a.tobytes().__getitem__, map(slice, cuts_a, cuts_a[1:]))
+        b_windows = map(b.tobytes().__getitem__, map(slice, cuts_b, cuts_b[1:]))
+        windows = map(np.int32(-1).tobytes().join, zip(a_windows, b_windows))
+        groups, links = zip(*map(self.windows.__getitem__, windows))
+        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -123,7 +128,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, rows_at_once:
     tokens.  n_a and n_b count tokens; groups lists runs of tokens that cover
     the same bytes and can't be cut further, as ``a1,a2|b1;a3|b2``; links
     counts the pairs of ids whose tokens share a byte; n_groups and n_links
-    count both.  A null or empty text, and one that either side can't give back,
+    count both.  A null or empty text, and one that side B can't give back,
     has no tokens.  Columns of ``docs`` with these names are replaced.
     """
     rest = [c for c in docs.columns if c not in ("text", *ALIGNED)]
