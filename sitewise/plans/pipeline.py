@@ -94,9 +94,9 @@ def try_deliveries(spark: SparkSession, source_root: str, deliveries: dict[str,
     after it, and whether they are row for row those before it.
     """
     store, rows = VersionedStore(spark, silver_root), []
+    before = layer_content(store)
     for name, reader in deliveries.items():
         load_bronze(spark, source_root, bronze_root, reader)
-        before = layer_content(store)
         try:
             load_silver(spark, bronze_root, silver_root, as_of)
             status = "PUBLISHED"
@@ -104,6 +104,7 @@ def try_deliveries(spark: SparkSession, source_root: str, deliveries: dict[str,
             status = "FAILED"
         after = layer_content(store)
         rows.append((name, status, sum(found[0] for found in after.values()), after == before))
+        before = after
     return spark.createDataFrame(rows, "delivery string, status string, readable_rows bigint, silver_kept boolean")
 
 
