@@ -18,7 +18,7 @@ class Rule(NamedTuple):
     most: float | None
 
 
-#: Frequent words of the languages of the corpus; running text holds several.
+#: Frequent words of some languages; running text holds several.
 STOP_WORDS = ("the of and to in is that for with was are by be as it on der die das und mit von den ist im auf für "
               "le la les de des et en du un une que est dans par pour el los las y con del por se su al").split()
 
@@ -57,6 +57,12 @@ def repeated_words(words: Column, window: int = 3) -> Column:
     return _let(words, lambda w: _let(hashed(w), lambda all_: covered(again(all_))))
 
 
+def repeated_short_words(words: Column, longest: int = 4) -> Column:
+    """How often a short word comes again: the stop words of any language do, whether listed or not."""
+    short = F.filter(words, lambda w: F.char_length(w) <= longest)
+    return _let(short, lambda s: F.size(s) - F.size(F.array_distinct(s)))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """doc_id and the measures that rules name, over the whole text; a null text is empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -75,7 +81,8 @@ def measure(docs: DataFrame) -> DataFrame:
             F.size("lines").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-            F.size(F.array_intersect("words", F.array(*map(F.lit, STOP_WORDS)))).alias("stop_words"),
+            (F.size(F.array_intersect("words", F.array(*map(F.lit, STOP_WORDS)))) + repeated_short_words(F.col("words")))
+            .alias("stop_words"),
             F.size(F.filter("lines", lambda line: bare(line).rlike(r"^[-*•]"))).alias("bullets"),
             F.size(F.filter("lines", lambda line: bare(line).rlike(r"(\.\.\.|…)$"))).alias("ellipses"))
         .withColumns({

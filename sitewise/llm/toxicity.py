@@ -25,7 +25,9 @@ _CACHED = 60  # longer tokens are mostly keys and digests, which seldom come aga
 _CUE = re.compile(
     r"(?P<apart>(?<![^\W_])[a-z0-9@$!](?:[ .\-_*][a-z0-9@$!]){3,}(?![^\W_]))"  # single characters set apart
     r"|[a-z][013457@$!|8]+(?=[a-z])|(?<![^\W_])[013457@$!8](?=[a-z])"  # signs before or between letters
+    r"|[a-z][@$]+(?![\w@$|!])"  # signs that end a word
     r"|([a-z])\2\2", re.IGNORECASE)  # a letter three times
+_TWICE = re.compile(r"([0-9@$!|])\1(?!\1)")
 _RIGHT = re.compile(r"(?:[\w@$|]|!+(?=[\w@$|]))*")
 _WORD = re.compile(r"[^\W_]+")
 _REPEATED = re.compile(r"([^\W\d_])\1+")
@@ -56,15 +58,23 @@ class Restorer:
         self.cost = -np.log((counts + 0.1) / (counts + 0.1).sum(axis=2, keepdims=True))
         self.known: dict[str, str] = {}
 
-    def decode(self, token: str) -> str:
-        """Viterbi over the readings of each run of equal characters: each may be one or two letters."""
+    def weigh(self, text: str) -> float:
+        """Negated log-likelihood of ``text`` in plain letters, with a gap on both sides."""
+        c = _CLASS[np.frombuffer(f"  {text} ".encode(), np.uint8)]
+        return float(self.cost[c[:-2], c[1:-1], c[2:]].sum())
+
+    def decode(self, token: str, as_written: bool = False) -> str:
+        """Viterbi over the readings of each run of equal characters: each may be one or two letters.
+
+        With ``as_written`` every run keeps its length.
+        """
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for char, run in groupby(token.lower()):
             if char in _SEPARATORS:
                 continue
             readings = STANDS_FOR.get(char, char)
-            if len(list(run)) > 1:
-                readings = [*readings, *(2 * r for r in readings)]
+            if (length := len(list(run))) > 1:
+                readings = [length * r for r in readings] if as_written else [*readings, *(2 * r for r in readings)]
             following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, before) in paths.items():
                 for reading in readings:
@@ -84,9 +94,12 @@ class Restorer:
         return "".join(reversed(letters))
 
     def read(self, token: str) -> str:
-        """The word behind ``token``, then those between each ``_`` and ``!`` in it, which may also end a word."""
-        parts = dict.fromkeys([token, *token.split("_"), *re.split("[_!]", token)])
-        return " ".join(self.decode(part) for part in parts if part)
+        """The word behind ``token``, then those between each ``_`` and ``!`` in it, which may also end a word.
+
+        Two equal signs may stand for a double letter, so such parts are read in both ways.
+        """
+        parts = [part for part in dict.fromkeys([token, *token.split("_"), *re.split("[_!]", token)]) if part]
+        return " ".join([*map(self.decode, parts), *(self.decode(part, True) for part in parts if _TWICE.search(part))])
 
     def restore(self, text: str) -> tuple[str, list[str]]:
         """``text`` with the words around each cue of a disguise in plain letters, and its rows of characters set apart.
@@ -117,12 +130,13 @@ class Restorer:
 
 
 def terms_of(word: str) -> set[str]:
-    """The word and its beginnings, which inflected and compound forms share.
+    """The word, and the word without a final s, so that a plural counts with its singular.
 
     The same for the word with each repeated letter once, which all spellings
     with letters doubled or left single share.
     """
-    return {term for w in {word, _REPEATED.sub(r"\1", word)} for term in (w, *(f"{w[:k]}-" for k in (4, 5, 6) if len(w) > k))}
+    forms = {word, word[:-1]} if len(word) > 4 and word[-1] == "s" else {word}
+    return forms | {_REPEATED.sub(r"\1", w) for w in forms}
 
 
 def learn_terms(docs: DataFrame, labels: DataFrame, restorer: Restorer, most_labelled: int = 8000,
@@ -131,14 +145,14 @@ def learn_terms(docs: DataFrame, labels: DataFrame, restorer: Restorer, most_lab
 
     Learns from about ``most_labelled`` rows of ``labels`` (doc_id, toxic),
     picked by a hash of doc_id, with their whole texts; this bounds the size of
-    the result.  A term counts once a text, and in toxic ones once for each
-    pair of words around it, so copies of a text do not make its words toxic.  ``doubt`` is
-    the squared number of deviations taken off a share.
+    the result.  Equal texts count once.  A term counts once a text, and toxic texts
+    with the same words around it count as one, so near copies of a text do not
+    make its words toxic.  ``doubt`` is the squared number of deviations taken off a share.
     """
     rows = max(1, labels.count())
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * most_labelled / rows))
     picked = labels.where(share).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic")
+    texts = docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +181,7 @@ def whole_words(shares: dict[str, float]) -> ahocorasick.Automaton:
     """Finds the words among the terms of ``shares`` in a row of characters, with their length and share."""
     words = ahocorasick.Automaton()
     for term, share in sorted(shares.items(), key=lambda item: item[1]):
-        if not term.endswith("-") and (alike := term.translate(_ALIKE)):
+        if alike := term.translate(_ALIKE):
             words.add_word(alike, (len(alike), share))
     words.make_automaton()
     return words
@@ -184,6 +198,22 @@ def share_inside(row: str, words: ahocorasick.Automaton) -> float:
                 for last, (n, share) in words.iter(text) if n > 3 or last <= n and last >= len(text) - 2), default=0.0)
 
 
+def split_words(shares: dict[str, float], restorer: Restorer) -> dict[tuple[str, str], float]:
+    """Each way to part a word of ``shares`` in two that the letter model finds less likely than the whole word."""
+    return {(word[:k], word[k:]): share for word, share in shares.items() for k in range(1, len(word))
+            if len(word) > 3 and restorer.weigh(word) < restorer.weigh(f"{word[:k]} {word[k:]}")}
+
+
+def share_of_halves(text: str, words: list[str], halves: dict[tuple[str, str], float]) -> float:
+    """Greatest share of a word that one separator parts in lower-cased ``text``, whose ``words`` are given in order.
+
+    Letters behind an apostrophe belong to the word before it and are no half.
+    """
+    found = halves.keys() & set(zip(words, words[1:]))
+    return max((halves[a, b] for a, b in found
+                if re.search(rf"(?<![\w'’]){a}[ .\-_*]{b}(?![^\W_])", text)), default=0.0)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000) -> DataFrame:
     """doc_id and toxicity_score (0 to 1) of every row of ``docs``.
 
@@ -193,19 +223,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000
     """
     restorer = Restorer(count_letters(docs))
     shares = learn_terms(docs, labels, restorer, most_labelled)
-    model = docs.sparkSession.sparkContext.broadcast((restorer, shares, whole_words(shares)))
+    model = docs.sparkSession.sparkContext.broadcast((restorer, shares, whole_words(shares), split_words(shares, restorer)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, shares, inner = model.value
+        restorer, shares, inner, halves = model.value
         known: dict[str, float] = {}
         for batch in batches:
             scores = []
             for text in batch.column("text"):
                 plain, rows = restorer.restore(text.as_py() or "")
-                words = set(_WORD.findall(plain.lower()))
+                plain = plain.lower()
+                in_order = _WORD.findall(plain)
+                words = set(in_order)
                 for word in (w for w in words if w not in known):
                     known[word] = max(shares.get(term, 0.0) for term in terms_of(word))
-                scores.append(max([0.0, *map(known.__getitem__, words), *(share_inside(row, inner) for row in rows)]))
+                scores.append(max([0.0, *map(known.__getitem__, words), *(share_inside(row, inner) for row in rows),
+                                   share_of_halves(plain, in_order, halves)]))
             if len(known) > 200_000:
                 known.clear()
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "toxicity_score"])

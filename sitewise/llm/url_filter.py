@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Host of a URL as browsers read it: the scheme may be missing, slashes may lean either way,
+#: and the last @ ends the user's name.
+HOST = r"^[\x00-\x20]*(?:[A-Za-z][A-Za-z0-9+.-]*:[/\\]+|[/\\]{2,})?(?:[^/\\?#]*@)?(\[[^\]]*\]|[^/\\?#:@\[\]]+)"
+
+
+def host_name(name: Column) -> Column:
+    """``name`` in lower case, without outer blanks and final dots, which do not change the host."""
+    return F.lower(F.regexp_replace(F.trim(name), r"\.+$", ""))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """domain, listed, since and until (exclusive, null: still valid) from dated list entries.
 
@@ -15,7 +25,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     by_domain = Window.partitionBy("domain").orderBy("since")
     days = (entries.where("domain is not null and day is not null")
-            .groupBy(F.lower("domain").alias("domain"), F.col("day").alias("since")).agg(F.max("listed").alias("listed")))
+            .groupBy(host_name(F.col("domain")).alias("domain"), F.col("day").alias("since")).agg(F.max("listed").alias("listed")))
     return (days.withColumn("before", F.lag("listed").over(by_domain))
             .where("before is null or before <> listed")
             .select("domain", "listed", "since", F.lead("since").over(by_domain).alias("until")))
@@ -26,9 +36,10 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``captures`` has page_id, url and fetched.  An entry covers its domain and
     all below it.  Each capture meets the one interval per domain that holds its
-    fetch time.  A null or hostless URL, or a null time, is not blocked.
+    fetch time.  A URL without a scheme begins with its host.  A null or hostless
+    URL, or a null time, is not blocked.  Repeated captures stay.
     """
-    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    host = host_name(F.regexp_extract("url", HOST, 1))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     listed = validity_intervals(entries).where("listed")

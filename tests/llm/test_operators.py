@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,71 @@ def test_urls_meet_the_list_of_their_day(spark):
     ], "page_id int, url string, fetched string")
     got = {r.page_id: r.listed_domain for r in url_filter.filter_urls(captures, entries).collect()}
     assert got == {1: None, 2: "bad.org", 3: None, 4: "x.bad.org", 5: None, 6: None, 7: None}
+
+
+def test_disguised_hosts_are_blocked(spark):
+    """The URLs are made up for the test."""
+    entries = spark.createDataFrame([("Bad.org.", "2024-01-01", True)], "domain string, day string, listed boolean")
+    hidden = ["http://bad.org./x", "http://a@b@bad.org/", "bad.org/x", "//bad.org/x", "http:\\\\bad.org\\x", " https:/BAD.org", "bad.org:80"]
+    clean = ["http://good.org/@bad.org", "http://good.org?u=@bad.org", "/bad.org", "", "http://", "http://[::1]/bad.org", "http://bad.org.uk"]
+    captures = spark.createDataFrame([(k, u, "2024-01-02") for k, u in enumerate(hidden + clean + hidden[:1])],
+                                     "page_id int, url string, fetched string")
+    got = sorted((r.page_id, r.blocked) for r in url_filter.filter_urls(captures, entries).collect())
+    assert got == [(k, k < len(hidden) or k == len(hidden + clean)) for k in range(len(hidden + clean) + 1)]
+    assert url_filter.filter_urls(captures.limit(0), entries).count() == 0
+
+
+def test_urls_match_brute_force(spark):
+    rng = random.Random(3)
+    domains = ["a.org", "x.a.org", "y.x.a.org", "b.net", "ab.net"]
+    entries = [(rng.choice(domains), f"2024-01-{rng.randint(1, 28):02}", rng.random() < 0.5) for _ in range(60)]
+    captures = [(k, rng.choice(domains), f"2024-01-{rng.randint(1, 28):02}") for k in range(200)]
+
+    def covers(domain, day):
+        past = [(d, listed) for name, d, listed in entries if name == domain and d <= day]
+        return bool(past) and max(past)[1]
+
+    expected = {k: max((d for d in domains if (host == d or host.endswith(f".{d}")) and covers(d, day)), key=len, default=None)
+                for k, host, day in captures}
+    rows = spark.createDataFrame([(k, f"http://{host}/", day) for k, host, day in captures], "page_id int, url string, fetched string")
+    got = url_filter.filter_urls(rows, spark.createDataFrame(entries, "domain string, day string, listed boolean"))
+    assert {r.page_id: r.listed_domain for r in got.collect()} == expected
+
+
+def test_no_text_is_dropped_for_its_language(spark):
+    """The texts are made up for the test: running words of three languages, and a bare list of search words."""
+    texts = {
+        "ru": "мы шли по дороге и говорили о том что было в городе и на реке а потом сели у огня и ели хлеб ",
+        "sw": "watoto wa kijiji walikwenda shule na walimu wa shule wakawapa vitabu vya hadithi na kalamu za rangi kwa furaha ",
+        "fi": "talo on vanha ja piha on suuri ja lapset leikkivat siellä kun aurinko paistaa ja tuuli on heikko "}
+    tails = {k: " ".join(f"{t.split()[n % 9]}{chr(97 + n)}" for n in range(26)) for k, t in texts.items()}
+    rows = [(k, f"{t}{tails[k]} {t.split()[0]} {' '.join(reversed(t.split()))}") for k, t in texts.items()]
+    rows.append(("list", " ".join(f"keyword{n}" for n in range(80))))
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in got} == {
+        "ru": (False, True), "sw": (False, True), "fi": (False, True), "list": (False, False)}
+
+
+def test_innocent_words_share_beginnings_with_toxic_ones(spark):
+    """The disguised words are made up for the test."""
+    rng = random.Random(9)
+    insults = ["idiot", "pathetic", "worthless", "ass", "trash"]
+    texts = [" ".join(rng.choices([*WORDS, "as"], k=40) + [rng.choice(insults)] * (k % 3 == 0) + rng.choices(WORDS, k=3)) for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(600)], "doc_id long, toxic int")
+    hidden = ["you a$$", "an idi-ot", "an id iot", "two idiots", "w0rth less tree", "path.etic"]
+    clean = ["a new pathway opened", "a worthwhile river", "we can't rash stone", "as soon", "US$ and the sound", "id of iot"]
+    rows = spark.createDataFrame(list(enumerate(texts + hidden + clean)), "doc_id long, text string")
+    score = {r.doc_id: r.toxicity_score for r in toxicity.score_toxicity(rows, labels).collect()}
+    assert [t for k, t in enumerate(hidden, 600) if score[k] < 0.3] == []
+    assert [t for k, t in enumerate(clean, 600 + len(hidden)) if score[k] >= 0.3] == []
+
+
+def test_decoder_finds_the_likeliest_of_all_readings():
+    """Every reading of short disguised words is weighed by hand; the words are made up for the test."""
+    rng = np.random.default_rng(4)
+    restorer = toxicity.Restorer(rng.integers(0, 50, (toxicity.LETTERS,) * 3).astype(float))
+    for token in ("1d10t", "a$$", "n4-s7y", "m00r0n", "!!1"):
+        runs = [(c, len(list(run))) for c, run in itertools.groupby(token) if c not in " .-_*"]
+        choices = [[r * n for r in toxicity.STANDS_FOR.get(c, c) for n in ((1, 2) if length > 1 else (1,))] for c, length in runs]
+        best = min(restorer.weigh("".join(word)) for word in itertools.product(*choices))
+        assert restorer.weigh(restorer.decode(token)) == pytest.approx(best)
