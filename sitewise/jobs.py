@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewise.operators import anonymous
 from sitewise.plans import analysis as an
 from sitewise.plans import mart_queries as mq
-from sitewise.plans import marts, openings, operations as ops, pipeline, published, quality as dq, silver
+from sitewise.plans import demand, marts, openings, operations as ops, pipeline, profit, published, quality as dq, silver
 from sitewise.session import checkpoint_dir
 from sitewise.sources import bronze as bronze_io
 from sitewise.sources import csv_export
@@ -336,6 +336,28 @@ def opening_plan(spark, root):
                                  expansion_shortlist(spark, root))
 
 
+def shopping_flows(spark, root):
+    return demand.shopping_flows(clean_pos(spark, root), clean_crm(spark, root))
+
+
+def closure_impact(spark, root):
+    """Spending by customer and store feeds five sums, so the few columns it needs are cleaned once."""
+    checkpoint_dir(spark)
+    return demand.closure_impact(clean_pos(spark, root).select("store_id", "customer_id", "final_price_kes").checkpoint())
+
+
+def indicator_correlations(spark, root):
+    return demand.indicator_correlations(raw(spark, root, "economic"), clean_pos(spark, root))
+
+
+def store_profit(spark, root):
+    """The needed columns of the sale lines are cleaned once and written, as three sums read them."""
+    checkpoint_dir(spark)
+    lines = clean_pos(spark, root).select("store_id", "transaction_date", "product_id", "quantity", "final_price_kes").checkpoint()
+    return profit.store_profit(lines, clean_stores(spark, root), clean_products(spark, root), clean_hr(spark, root),
+                               clean_counties(spark, root))
+
+
 # ------------------------------------------------------------ operational reports
 
 def active_roster(spark, root):

@@ -1,6 +1,6 @@
 clean_crm AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT customer_id, county, customer_segment, customer_status,
+    SELECT customer_id, county, area, customer_segment, customer_status,
            CASE WHEN regexp_full_match(regexp_replace(purchase_frequency_monthly, '[ \r\n]', '', 'g'), '[+-]?[0-9]+')
                 THEN coalesce(TRY_CAST(regexp_replace(purchase_frequency_monthly, '[ \r\n]', '', 'g') AS INTEGER), 0)
                 ELSE 0 END AS purchase_frequency_monthly,

@@ -7,7 +7,9 @@ column order differs from the declared list still lands in the right columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import csv
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 # Declared column order of each raw extract (the bronze layout).
 RAW_COLUMNS: dict[str, list[str]] = {
@@ -88,19 +90,56 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return as_strings(spark.read.parquet(table_path(root, name)), name)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record of the CSV files at ``path`` as text, with is_header for the first of each file.
+
+    A line break between quotes belongs to its record.  Files are split among
+    tasks all the same: a line with an odd number of quotes opens or closes a
+    quoted stretch, so counting such lines, first within each block of a file
+    and then over its blocks, tells where records end.  Only the lines of
+    records that hold line breaks are gathered.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("place"),
+                     (F.length(F.regexp_replace("value", '[^"]+', "")) % 2).alias("odd")))
+    blocks = (lines.groupBy("file", "block").agg(F.sum("odd").alias("inside"))
+              .withColumn("before", F.coalesce(F.sum("inside").over(
+                  Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    counted = (lines.withColumn("so_far", F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
+               .join(blocks.select("file", "block", "before"), ["file", "block"])
+               .withColumn("quotes", F.col("before") + F.col("so_far")))
+    alone = (F.col("odd") == 0) & (F.col("quotes") % 2 == 0)
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
+    gathered = (counted.where(~alone).groupBy("file", F.expr("(quotes - 1) div 2").alias("stretch"))
+                .agg(F.max("is_header").alias("is_header"), F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value")))
+    return (counted.where(alone).select("value", "is_header").unionByName(gathered.select("value", "is_header"))
+            .select(F.regexp_replace("value", r"\r\z", "").alias("value"), "is_header"))
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw extract from CSV files with a header line.
 
-    Every field is read as a string and an empty field becomes null; columns
-    are bound by header name, and multi-line records stay off so large files
-    split across tasks.
+    Columns are bound by header name, whatever their order, and every field is a
+    string: an empty one, quoted or not, is null, and all other text stays as
+    it is, with line breaks, backslashes and outer spaces.  Files of one
+    extract must have the same header, in one line; another one, or a record with a wrong
+    number of fields, stops the job.  Empty lines between records are skipped.
     """
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("mode", "PERMISSIVE").option("multiLine", False)
-          .option("escape", '"').option("nullValue", "")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .csv(path))
-    return as_strings(df, name)
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST", "maxCharsPerColumn": "-1"}
+    records = csv_records(spark, path)
+    first = spark.read.option("lineSep", "\n").text(path).where("_metadata.file_block_start = 0").first()
+    if first is None:
+        raise ValueError(f"no header line in {path}")
+    header = first.value.removesuffix("\r")
+    names = next(csv.reader([header]))
+    other = F.col("is_header") & (F.col("value") != header)
+    rows = (records.where("value <> ''")
+            .where(F.when(other, F.raise_error(F.lit(f"files with different headers in {path}")).cast("boolean")).otherwise(~F.col("is_header")))
+            .select(F.from_csv("value", ", ".join(f"`{c}` string" for c in names), options).alias("row")).select("row.*"))
+    return as_strings(rows.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in names]), name)
 
 
 def read_raw_csv_folder(spark: SparkSession, root: str, name: str) -> DataFrame:
