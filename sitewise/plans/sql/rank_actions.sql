@@ -1,11 +1,11 @@
 -- Remediation items for the scorecard checks that fire, ranked by severity then impact.
 -- with: f
 WITH items AS (
-  SELECT 1 AS finding_id, 'Resolve duplicate customer records' AS action_item, 'CRITICAL' AS severity, f1 AS fired FROM f
-  UNION ALL SELECT 2, 'Complete missing customer contact information', 'HIGH', f2 FROM f
-  UNION ALL SELECT 3, 'Fix negative transaction amounts in POS data', 'CRITICAL', f3 FROM f
-  UNION ALL SELECT 4, 'Clean invalid transaction dates', 'HIGH', f4 FROM f
-  UNION ALL SELECT 5, 'Validate geographic coordinates', 'MEDIUM', f5 FROM f),
+  SELECT 1 AS finding_id, 'Merge customers listed more than once' AS action_item, 'CRITICAL' AS severity, f1 AS fired FROM f
+  UNION ALL SELECT 2, 'Ask customers for missing phone numbers and emails', 'HIGH', f2 FROM f
+  UNION ALL SELECT 3, 'Correct sale lines with amounts below zero', 'CRITICAL', f3 FROM f
+  UNION ALL SELECT 4, 'Repair sale dates that can''t be read', 'HIGH', f4 FROM f
+  UNION ALL SELECT 5, 'Survey sites whose position is missing or off the map', 'MEDIUM', f5 FROM f),
 s AS (
   SELECT finding_id, action_item, severity,
          CASE severity WHEN 'CRITICAL' THEN 100 WHEN 'HIGH' THEN 80 WHEN 'MEDIUM' THEN 60 ELSE 40 END AS impact_score,
