@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewise.operators import anonymous
 from sitewise.plans import analysis as an
 from sitewise.plans import mart_queries as mq
-from sitewise.plans import demand, marts, openings, operations as ops, pipeline, profit, published, quality as dq, silver
+from sitewise.plans import demand, forecasts, marts, openings, operations as ops, pipeline, profit, published, quality as dq, silver
 from sitewise.session import checkpoint_dir
 from sitewise.sources import bronze as bronze_io
 from sitewise.sources import csv_export
@@ -327,6 +327,20 @@ def expansion_shortlist(spark, root):
                                   clean_crm(spark, root), clean_economic(spark, root))
 
 
+def churn_forecast(spark, root):
+    return forecasts.churn_forecast(clean_pos(spark, root), AS_OF)
+
+
+def site_revenue(spark, root):
+    return forecasts.site_revenue(clean_locations(spark, root), clean_stores(spark, root), clean_counties(spark, root),
+                                  clean_competitor_stores(spark, root), clean_pos(spark, root))
+
+
+def ranking_backtest(spark, root):
+    return forecasts.ranking_backtest(raw(spark, root, "pos"), clean_counties(spark, root), clean_stores(spark, root),
+                                      clean_competitor_stores(spark, root), clean_crm(spark, root), clean_economic(spark, root))
+
+
 def opening_plan(spark, root):
     """Sites for the new stores each county needs, from the marts as written."""
     checkpoint_dir(spark)
@@ -595,6 +609,14 @@ def publish_reports(spark, root):
     return published.publish_reports(spark, _published_gold(spark, root).root, _area(spark, root, "reports"))
 
 
+def publish_analysis(spark, root):
+    """The market analysis from silver as published last; silver is loaded only if there is none."""
+    found = VersionedStore(spark, _area(spark, root, "silver"))
+    if found.current() is None:
+        load_silver(spark, root)
+    return published.publish_analysis(spark, found.root, _area(spark, root, "analysis"), AS_OF)
+
+
 def reconcile_layers(spark, root):
     """Account for the published gold against the silver run that it was made from."""
     gold = _published_gold(spark, root)

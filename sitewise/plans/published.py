@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sitewise.functions.parse import county_key
+from sitewise.plans import analysis as an
 from sitewise.plans import mart_queries as mq
 from sitewise.plans.marts import ANONYMOUS
+from sitewise.plans.silver import DEFAULT_AS_OF
+from sitewise.sources.raw import read_table
 from sitewise.sources.store import VersionedStore, new_run_id
 
 #: The reports of each mart.
@@ -39,6 +45,56 @@ def publish_reports(spark: SparkSession, gold_root: str, reports_root: str) -> D
     return spark.createDataFrame(rows, "report_name string, mart_name string, rows_written bigint")
 
 
+def publish_analysis(spark: SparkSession, silver_root: str, analysis_root: str, as_of: dt.date = DEFAULT_AS_OF,
+                     period: tuple[int, int] | None = None, instead: Mapping[str, DataFrame | str] | None = None) -> DataFrame:
+    """Write the whole market analysis from one published silver run and publish its tables together.
+
+    ``instead`` names other inputs by silver table: a query's result, the name
+    of a stored table or the path of one.  ``period`` is the (year, month) of the monthly
+    figures; without it each table takes its own default.  The run is picked
+    once, so a load that ends meanwhile changes nothing, and a run that fails
+    leaves the earlier tables as they were.  Tables that others build on are
+    read back as written, not computed again.  Returns one row per table with its row count.
+    """
+    instead = instead or {}
+    silver = VersionedStore(spark, silver_root)
+    if not {"crm", "pos", "stores", "gis_counties", "competitor_stores", "economic"} <= set(instead):
+        silver = silver.pinned()
+    source = lambda name: read_table(spark, instead[name]) if name in instead else silver.read(name)
+    crm, pos, stores, counties, rivals, economic = map(source, ("crm", "pos", "stores", "gis_counties", "competitor_stores", "economic"))
+    results, run_id, rows = VersionedStore(spark, analysis_root), new_run_id(), []
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        written = spark.read.schema(table.schema).parquet(results.write(run_id, name, table))
+        rows.append((name, written.count()))
+        return written
+
+    master = write("county_master", an.county_master(counties, stores, rivals))
+    write("with_latest_economic", an.with_latest_economic(master, economic))
+    write("county_monthly_sales", an.county_monthly_sales(pos))
+    sales = write("period_sales", an.period_sales(pos, period))
+    write("demand_gap_score", an.demand_gap_score(master))
+    index = write("infrastructure_index", an.infrastructure_index(master, sales))
+    write("infrastructure_correlation", an.infrastructure_correlation(index))
+    write("revenue_trend", an.revenue_trend(index))
+    write("county_retention", an.county_retention(write("segment_value", an.segment_value(crm))))
+    write("county_customers", an.county_customers(crm))
+    write("recent_store_productivity", an.recent_store_productivity(stores, pos, as_of))
+    write("market_saturation", an.market_saturation(stores, rivals))
+    resilience = write("economic_resilience", an.economic_resilience(economic))
+    roi = write("roi_potential", an.roi_potential(master, sales, an.county_retention(an.segment_value(crm, by_key=True))))
+    priority = write("expansion_priority", an.expansion_priority(roi, resilience, index, master))
+    write("expansion_tiers", an.expansion_tiers(priority))
+    write("stable_markets", an.stable_markets(write("scenario_rankings", an.scenario_rankings(priority))))
+    write("market_size", an.market_size(master))
+    month = {"period": period} if period else {}
+    scores = write("dashboard_scores", an.dashboard_scores(master, economic, pos, an.county_customers(crm, by_key=True), **month))
+    write("scenario_haircuts", an.scenario_haircuts(scores))
+    write("store_map_points", an.store_map_points(stores, counties, scores))
+    results.publish(run_id, {"layer": "analysis", "silver_run": silver.run_id, "replaced": sorted(instead), "tables": dict(rows)})
+    return spark.createDataFrame(rows, "analysis_name string, rows_written bigint")
+
+
 def reconcile_layers(silver: VersionedStore, gold: VersionedStore) -> DataFrame:
     """Account for revenue and customers between silver and gold, one row per control.
 

@@ -151,6 +151,8 @@ def read_raw_csv_folder(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw_csv(spark, f"{root.rstrip('/')}/{name}.csv", name)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read any stored table (raw, silver or gold) by name as analysis input."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """Any table as analysis input: a query's result as it is, a Parquet folder by its path, a catalogue table by its name."""
+    if isinstance(source, DataFrame):
+        return source
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
