@@ -1,7 +1,10 @@
 """Reports and controls over published layers."""
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from sitewise import jobs
-from sitewise.plans.published import REPORTS
+from sitewise.plans.published import REPORTS, publish_analysis
 from sitewise.sources.store import VersionedStore, new_run_id
 
 
@@ -28,3 +31,22 @@ def test_pinned_store_ignores_later_runs(spark, scratch):
     before = store.pinned()
     publish(2)
     assert (before.read("t").count(), store.read("t").count()) == (1, 2)
+
+
+def test_analysis_comes_from_one_published_silver(spark, small, scratch):
+    written = {r.analysis_name: r.rows_written for r in jobs.publish_analysis(spark, small).collect()}
+    tables = VersionedStore(spark, jobs._area(spark, small, "analysis"))
+    assert len(written) == 23 and all(tables.read(name).count() == n for name, n in written.items())
+    for name in ("roi_potential", "store_map_points", "stable_markets"):
+        expected = getattr(jobs, name)(spark, small)
+        assert tables.read(name).columns == expected.columns
+        assert sorted(map(repr, tables.read(name).collect())) == sorted(map(repr, expected.collect()))
+
+    silver, before = VersionedStore(spark, jobs._area(spark, small, "silver")), tables.current()
+    silver.read("stores").limit(2).write.parquet(f"{scratch}/stores")
+    with pytest.raises(AnalysisException):
+        publish_analysis(spark, silver.root, tables.root, instead={"economic": spark.range(1)})
+    assert tables.current() == before
+    publish_analysis(spark, silver.root, tables.root, instead={"stores": f"{scratch}/stores", "crm": silver.read("crm").limit(0)})
+    assert tables.read("county_master").agg({"own_stores": "sum"}).first()[0] == 2
+    assert tables.read("segment_value").count() == 0
