@@ -74,20 +74,33 @@ def clean_pos(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------------- gold marts
 
+def _lines_once(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Cleaned sale lines written to the checkpoint folder, for jobs that read them several times; all columns by default."""
+    checkpoint_dir(spark)
+    return clean_pos(spark, root).select(*columns or "*").checkpoint()
+
+
+VALUE_COLUMNS = ("customer_id", "transaction_id", "transaction_date", "final_price_kes", "discount_kes", "payment_method")
+
+
+def _county_profile(spark: SparkSession, root: str, pos: DataFrame) -> DataFrame:
+    return marts.dim_county(clean_counties(spark, root), clean_economic(spark, root),
+                            clean_stores(spark, root), clean_competitor_stores(spark, root),
+                            marts.customer_value(pos, clean_crm(spark, root), AS_OF))
+
+
 def customer_value(spark: SparkSession, root: str) -> DataFrame:
     return marts.customer_value(clean_pos(spark, root), clean_crm(spark, root), AS_OF)
 
 
 def dim_county(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dim_county(clean_counties(spark, root), clean_economic(spark, root),
-                            clean_stores(spark, root), clean_competitor_stores(spark, root),
-                            customer_value(spark, root))
+    return _county_profile(spark, root, clean_pos(spark, root))
 
 
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
-    return marts.store_performance(clean_pos(spark, root), clean_stores(spark, root),
-                                   clean_competitor_stores(spark, root),
-                                   customer_value(spark, root), AS_OF)
+    pos = _lines_once(spark, root, *VALUE_COLUMNS, "store_id", "quantity")
+    return marts.store_performance(pos, clean_stores(spark, root), clean_competitor_stores(spark, root),
+                                   marts.customer_value(pos, clean_crm(spark, root), AS_OF), AS_OF)
 
 
 def location_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +109,8 @@ def location_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_gap(spark: SparkSession, root: str) -> DataFrame:
-    return marts.market_gap(dim_county(spark, root), clean_pos(spark, root))
+    pos = _lines_once(spark, root, *VALUE_COLUMNS, "store_county")
+    return marts.market_gap(_county_profile(spark, root, pos), pos)
 
 
 def competitive_intensity(spark: SparkSession, root: str) -> DataFrame:
@@ -643,4 +657,4 @@ def export_csv(spark, root):
 
 
 def cap_anonymous_share(spark, root):
-    return anonymous.cap_anonymous_share(clean_pos(spark, root))
+    return anonymous.cap_anonymous_share(_lines_once(spark, root))

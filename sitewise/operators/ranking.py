@@ -9,9 +9,9 @@ single-partition window row for row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Row, Window, functions as F
 
 from sitewise.session import checkpoint_dir
 
@@ -46,21 +46,34 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out_col: str,
                     .drop("_part", "_pos", "_offset"))
 
 
-def tile_of(rank: Column, rows: Column, tiles: int) -> Column:
-    """NTILE bucket of a 1-based rank among ``rows`` rows: the first rows % tiles buckets get one extra row."""
-    q = F.floor(rows / tiles)
-    m = rows % tiles
-    big = m * (q + 1)
-    return (F.when(rank <= big, F.ceil(rank / (q + 1)))
-             .otherwise(m + F.ceil((rank - big) / q))).cast("int")
+def exact_ntiles(df: DataFrame, tiles: int, measures: Mapping[str, Column], key: str, descending_key: bool = False,
+                 partitions: int | None = None) -> DataFrame:
+    """Add, per measure, NTILE(tiles) over the whole table by its value (nulls first) and then by the unique ``key``.
 
-
-def exact_ntile(df: DataFrame, tiles: int, order: Sequence[Column], out_col: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = NTILE(tiles) over ``order`` across the whole table, computed in parallel."""
-    ranked = global_row_number(df, order, "_rank", partitions)
-    return (ranked.withColumn(out_col, tile_of(F.col("_rank"), F.col("_rows"), tiles))
-                  .drop("_rank", "_rows"))
+    All measures are ranked in one sort of narrow rows (measure, value, key).
+    Only the last row of each tile is taken from it: every row then finds its
+    tiles by comparing itself with those few, without a join.  Measures must be numbers that fit a decimal(38,4).
+    """
+    value = lambda measure: measure.cast("decimal(38,4)")
+    stacked = df.select(key, F.inline(F.array(*[F.struct(F.lit(k).alias("_measure"), value(m).alias("_value"))
+                                                for k, m in enumerate(measures.values())])))
+    by_key = F.col(key).desc() if descending_key else F.col(key).asc()
+    ranked = global_row_number(stacked, [F.col("_measure"), F.col("_value"), by_key], "_rank", partitions)
+    # The measures follow one another, each with as many rows as the table.
+    rows, tile = F.expr(f"_rows div {len(measures)}"), F.col("_tile")
+    last_of_tile = F.col("_measure") * rows + tile * F.floor(rows / tiles) + F.least(tile, rows % tiles)
+    borders = (ranked.withColumn("_tile", F.explode(F.sequence(F.lit(1), F.lit(tiles - 1)))).where(F.col("_rank") == last_of_tile)
+               .select("_measure", "_value", key).collect())
+
+    def after(measure: Column, border: Row) -> Column:
+        bound, tie = F.lit(border["_value"]).cast("decimal(38,4)"), F.lit(border[key])
+        later = F.col(key) < tie if descending_key else F.col(key) > tie
+        above = measure.isNotNull() if border["_value"] is None else F.coalesce(measure > bound, F.lit(False))
+        return (above | (measure.eqNullSafe(bound) & later)).cast("int")
+
+    return df.withColumns({
+        name: sum((after(value(m), b) for b in borders if b["_measure"] == k), F.lit(1))
+        for k, (name, m) in enumerate(measures.items())})
 
 
 def rank_within(df: DataFrame, out_col: str, order: Sequence[Column],

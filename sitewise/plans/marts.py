@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sitewise.functions.parse import county_key
-from sitewise.operators.ranking import exact_ntile
+from sitewise.operators.ranking import exact_ntiles
 from sitewise.session import checkpoint_dir
 from sitewise.plans.silver import DEFAULT_AS_OF
 
@@ -76,19 +76,17 @@ def customer_value(pos: DataFrame, crm: DataFrame, as_of: dt.date = DEFAULT_AS_O
     as_of_lit = F.lit(as_of).cast("date")
     df = sales.join(people, "customer_id", "inner").withColumn(
         "days_since_last_purchase", F.datediff(as_of_lit, F.col("last_purchase")))
-    # One row per customer, read three times by the rankings below: written
-    # once to the checkpoint folder so the sale lines are aggregated once.
+    # One row per customer, read by the ranking and by the result: written once
+    # to the checkpoint folder so the sale lines are aggregated once.
     checkpoint_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
-    best_first = best_tile == 1
-    cid = F.col("customer_id").asc() if best_first else F.col("customer_id").desc()
-
-    def order(c: str, ascending: bool) -> Column:
-        return F.col(c).asc() if ascending == best_first else F.col(c).desc()
-
-    df = exact_ntile(df, 5, [order("days_since_last_purchase", True), cid], "recency_score")
-    df = exact_ntile(df, 5, [order("total_transactions", False), cid], "frequency_score")
-    df = exact_ntile(df, 5, [order("total_spend_kes", False), cid], "monetary_score")
+    # The first tile goes to the smallest values: recent, frequent and high spending if 1 is best.
+    sign = F.lit(1 if best_tile == 1 else -1)
+    # An unknown spend ranks below every known one.
+    spend = F.coalesce("total_spend_kes", F.lit(Decimal(-10 ** 20)))
+    df = exact_ntiles(df, 5, {
+        "recency_score": sign * F.col("days_since_last_purchase"), "frequency_score": -sign * F.col("total_transactions"),
+        "monetary_score": -sign * spend}, "customer_id", descending_key=best_tile == 5)
     r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
     rfm = r + f + m
     tier = (F.when(rfm >= 13, "Platinum").when(rfm >= 10, "Gold")

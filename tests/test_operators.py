@@ -9,7 +9,7 @@ from pyspark.sql import Window, functions as F
 from sitewise.operators.anonymous import cap_anonymous_share
 from sitewise.operators.dedup import drop_marked_duplicates, keep_first
 from sitewise.operators.fill import fill_from_neighbours, fill_from_predecessor, fill_running_mean
-from sitewise.operators.ranking import exact_ntile, global_row_number
+from sitewise.operators.ranking import exact_ntiles, global_row_number
 from sitewise.operators.shares import value_shares
 from sitewise.sources.realign import (COMPETITOR_STORE_FILE_COLUMNS, COMPETITOR_STORE_LOAD_COLUMNS,
                                       POS_FILE_COLUMNS, POS_LOAD_COLUMNS, realign_columns)
@@ -17,22 +17,24 @@ from sitewise.sources.realign import (COMPETITOR_STORE_FILE_COLUMNS, COMPETITOR_
 D = decimal.Decimal
 
 
-def test_exact_ntile_matches_single_partition_ntile(spark):
+def test_exact_ntiles_match_single_partition_ntile(spark):
     rnd = random.Random(7)
     for n in (1, 4, 7, 23, 501):
         # Heavy ties: a third of the rows share one value.
-        data = [(f"c{i:05d}", rnd.choice([1, 1, 1, 2, 3, rnd.randint(0, 50)])) for i in range(n)]
-        df = spark.createDataFrame(data, "id string, v int")
-        order = [F.col("v").desc(), F.col("id").asc()]
-        got = dict(exact_ntile(df, 5, order, "tile", partitions=3).select("id", "tile").collect())
-        want = dict(df.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("t")).collect())
-        assert got == want, n
+        data = [(f"c{i:05d}", rnd.choice([1, 1, 1, 2, 3, rnd.randint(0, 50)]), rnd.choice([None, 0.25, D("1.5"), i])) for i in range(n)]
+        df = spark.createDataFrame([(i, v, w if w is None else D(w)) for i, v, w in data], "id string, v int, w decimal(20,2)")
+        for last_first, key in ((False, F.col("id").asc()), (True, F.col("id").desc())):
+            found = exact_ntiles(df, 5, {"down": -F.col("v"), "up": F.col("w")}, "id", last_first, partitions=3)
+            tile = lambda *order: F.ntile(5).over(Window.orderBy(*order))
+            want = df.select("*", tile(F.col("v").desc(), key).alias("down"), tile(F.col("w").asc(), key).alias("up"))
+            assert sorted(found.select("id", "down", "up").collect()) == sorted(want.select("id", "down", "up").collect()), n
 
 
 def test_ntile_seven_rows_gives_one_one_two_two_three_four_five(spark):
     df = spark.createDataFrame([(f"c{i}", i) for i in range(7)], "id string, v int")
-    got = [r.tile for r in exact_ntile(df, 5, [F.col("v").asc()], "tile").orderBy("v").collect()]
+    got = [r.tile for r in exact_ntiles(df, 5, {"tile": F.col("v")}, "id").orderBy("v").collect()]
     assert got == [1, 1, 2, 2, 3, 4, 5]
+    assert exact_ntiles(df.limit(0), 5, {"tile": F.col("v")}, "id").collect() == []
 
 
 def test_global_row_number_survives_repartition(spark):
