@@ -34,6 +34,12 @@ def test_clean_pos_shuffles_lines_twice_at_most(spark, small):
     assert "partial_min" in plan
 
 
+def test_clean_pos_shuffles_whole_lines_once(spark, small):
+    exchanges = [line for line in plan_text(jobs.clean_pos(spark, small)).splitlines() if "Exchange " in line]
+    assert len(exchanges) == 2
+    assert sum("hashpartitioning(transaction_id" in line for line in exchanges) == 1
+
+
 def scanned_columns(plan: str) -> list[list[str]]:
     """Column lists of every Parquet scan in a plan string."""
     import re

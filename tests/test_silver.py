@@ -70,6 +70,21 @@ def test_clean_pos_many_copies_of_one_line(spark):
     assert out["T9-002"].customer_id == "CUST-0000000001"
 
 
+def test_clean_pos_keeps_a_line_of_several_transactions_once(spark):
+    # Made-up lines: one item stands in three transactions, two of them with other lines; one has no transaction.
+    rows = [pos_line("T1", 1, date="2024-05-02 10:00:00", line_item_id="L"), pos_line("T1", 2, cust=None),
+            pos_line("T2", 1, date="2024-05-01 10:00:00", line_item_id="L", store_id="STR-000002"),
+            pos_line("T2", 1, date="2024-05-01 10:00:00", line_item_id="L", store_id="STR-000001"),
+            pos_line("T3", 1, date="2024-05-01 10:00:00", line_item_id="L"), pos_line("T3", 2, date=None),
+            pos_line(None, 7, date=None, line_item_id="N"), pos_line(None, 8, line_item_id=None)]
+    got = {r.line_item_id: r for r in silver.clean_pos(raw_frame(spark, "pos", rows)).collect()}
+    assert set(got) == {"L", "T1-002", "T3-002", "N", None}
+    assert (got["L"].transaction_id, got["L"].store_id) == ("T2", "STR-000001")
+    assert got["T1-002"].customer_id is None  # its neighbour was kept from another transaction
+    assert got["T3-002"].transaction_ts == dt.datetime(2024, 5, 1, 10, 0)
+    assert got["N"].transaction_ts == dt.datetime(2023, 1, 1, 7, 0)
+
+
 def test_clean_pos_fails_on_bad_money(spark):
     df = silver.clean_pos(raw_frame(spark, "pos", [pos_line("T1", 1, final_price_kes="12,50")]))
     with pytest.raises(Exception, match="final_price_kes"):
