@@ -1,11 +1,13 @@
 """CSV files read back value for value, also where records are cut by the borders of tasks."""
 
 import csv
+import glob
 import random
 
 import pytest
 
 from sitewise.sources.bronze import profile_values
+from sitewise.sources.csv_export import export_csv, read_export
 from sitewise.sources.raw import read_raw_csv
 
 VALUES = ["a", 'say "x"', "line\nbreak", "cr\r\nlf", "lone\rcr", " outer ", "back\\slash\\", "a,b", '"', "\n", "é x", "", None, '\\"',
@@ -55,3 +57,10 @@ def test_profile_of_values(spark):
     table = spark.createDataFrame([("é𝄞", None), ("é𝄞", None), (" a", None)], "x string, y string")
     got = sorted(map(tuple, profile_values({"t": table, "none": table.limit(0)}).collect()))
     assert got == [("none", "x", 0, 0, 0, 0), ("none", "y", 0, 0, 0, 0), ("t", "x", 3, 3, 2, 6), ("t", "y", 3, 0, 0, 0)]
+
+
+def test_export_is_cut_into_files_of_few_rows(spark, scratch):
+    table = spark.range(0, 25, 1, 1).selectExpr("concat('line\n', id) as text")
+    run = export_csv(table, f"{scratch}/export", rows_per_file=10)
+    assert len(glob.glob(f"{scratch}/export/runs/{run}/data/part-*.csv")) == 3
+    assert sorted(r.text for r in read_export(spark, f"{scratch}/export").collect()) == sorted(r.text for r in table.collect())
