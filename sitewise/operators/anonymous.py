@@ -8,7 +8,9 @@ each taken transaction's anonymous lines get one generated customer id.
 The running total in hash order is computed without a global sort: the
 64-bit hash space is cut into 1024 equal buckets (hashes are uniform, so the
 buckets are balanced), bucket totals give each bucket's starting offset, and
-only the one bucket where the cap is crossed needs a running sum.
+only the one bucket where the cap is crossed needs a running sum.  The taken
+transactions are then all up to the last one in hash order, so each line is
+judged by itself and no line is shuffled.
 """
 
 from __future__ import annotations
@@ -36,16 +38,15 @@ def cap_anonymous_share(pos: DataFrame, share: float = 0.05, seed: int = 42) ->
                                                              F.lit(0)))
     per_tx = per_tx.join(F.broadcast(buckets), "_b")
     start, total = F.col("_bucket_start"), F.col("_bucket_total")
-    whole = per_tx.filter(start + total < excess)
     edge = per_tx.filter((start < excess) & (start + total >= excess))
     in_bucket = Window.partitionBy("_b").orderBy("_h", "transaction_id").rowsBetween(
         Window.unboundedPreceding, -1)
     edge = (edge.withColumn("_before", start + F.coalesce(F.sum("_a").over(in_bucket), F.lit(0)))
             .filter(F.col("_before") < excess))
-    taken = whole.select("transaction_id").unionByName(edge.select("transaction_id")) \
-        .withColumn("_taken", F.lit(True))
-    out = pos.join(taken, "transaction_id", "left")
+    last = edge.select(F.max(F.struct("_h", "transaction_id"))).scalar()
+    place = F.struct(F.xxhash64(F.lit(seed), F.col("transaction_id")).alias("_h"), F.col("transaction_id"))
+    taken = F.col("transaction_id").isNotNull() & (place <= last)
     generated = F.concat(F.lit(GENERATED_PREFIX), F.col("transaction_id"))
-    customer = F.when(F.col("_taken") & (F.col("customer_id") == ANONYMOUS), generated) \
+    customer = F.when(taken & (F.col("customer_id") == ANONYMOUS), generated) \
         .otherwise(F.col("customer_id"))
-    return out.select(*[customer.alias(c) if c == "customer_id" else F.col(c) for c in pos.columns])
+    return pos.select(*[customer.alias(c) if c == "customer_id" else F.col(c) for c in pos.columns])

@@ -3,6 +3,7 @@
 import pytest
 
 from sitewise import jobs
+from sitewise.operators.anonymous import cap_anonymous_share
 
 PLANNED = ["clean_pos", "clean_hr", "clean_locations", "customer_value", "dim_county",
            "store_performance", "market_gap", "competitive_intensity", "location_scoring",
@@ -40,6 +41,15 @@ def test_clean_pos_shuffles_whole_lines_once(spark, small):
     assert sum("hashpartitioning(transaction_id" in line for line in exchanges) == 1
 
 
+def test_capping_anonymous_lines_shuffles_no_line(spark):
+    lines = spark.range(100).selectExpr("string(id) as transaction_id", "'ANONYMOUS' as customer_id", "id as line_item_id")
+    # Subqueries are drawn behind colons.
+    nodes = [line.strip(" +-").split()[0] for line in plan_text(cap_anonymous_share(lines)).splitlines()
+             if line.strip() and not line.lstrip().startswith(":")]
+    assert "Project" in nodes and "Range" in nodes
+    assert not [node for node in nodes if "Join" in node or "Exchange" in node]
+
+
 def scanned_columns(plan: str) -> list[list[str]]:
     """Column lists of every Parquet scan in a plan string."""
     import re
