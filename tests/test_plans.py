@@ -29,8 +29,7 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, small, name):
 
 def test_clean_pos_shuffles_lines_twice_at_most(spark, small):
     plan = plan_text(jobs.clean_pos(spark, small))
-    # One shuffle by line item (after map-side combining), one by transaction for the
-    # neighbour window; the two-column date aggregate adds a small one.
+    # One shuffle by line item, of three columns after map-side combining; whole lines go by transaction.
     assert plan.count("Exchange hashpartitioning(line_item_id") == 1
     assert "partial_min" in plan
 
