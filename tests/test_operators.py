@@ -9,6 +9,7 @@ from pyspark.sql import Window, functions as F
 from sitewise.operators.anonymous import cap_anonymous_share
 from sitewise.operators.dedup import drop_marked_duplicates, keep_first
 from sitewise.operators.fill import fill_from_neighbours, fill_from_predecessor, fill_running_mean
+from sitewise.operators.membership import mark_members
 from sitewise.operators.ranking import exact_ntiles, global_row_number
 from sitewise.operators.shares import value_shares
 from sitewise.sources.realign import (COMPETITOR_STORE_FILE_COLUMNS, COMPETITOR_STORE_LOAD_COLUMNS,
@@ -186,3 +187,13 @@ def test_predecessor_lookup_matches_brute_force_with_a_hot_group(spark):
         else:
             best = max(o2 for o2, _ in earlier)
             assert got[i] in {v2 for o2, v2 in earlier if o2 == best}
+
+
+def test_mark_members_finds_every_member_and_few_others(spark):
+    keys = spark.range(40000).select(F.when(F.col("id") > 0, F.concat(F.lit("K"), "id")).alias("key"), "id")
+    members = keys.where("id % 4 = 0").select(F.col("key").alias("member"))
+    found = mark_members(keys, F.col("key"), members, F.col("member"), "found")
+    assert found.columns == ["key", "id", "found"] and found.count() == 40000
+    assert found.where("id % 4 = 0 and not found").isEmpty()
+    assert found.where("id % 4 != 0 and found").count() < 300
+    assert mark_members(keys, F.col("key"), members.limit(0), F.col("member"), "found").where("found").isEmpty()

@@ -59,6 +59,18 @@ def test_clean_pos_repairs_in_order(spark):
     assert got["T1-001"].final_price_kes == D("10.00")
 
 
+def test_only_transactions_to_repair_are_brought_together(spark):
+    rows = [pos_line(f"T{i:03d}", n) for i in range(100) for n in (1, 2)]
+    rows += [pos_line("NODATE", 1), pos_line("NODATE", 2, date=None), pos_line("NOCUST", 1, cust=None), pos_line("NOCUST", 2),
+             pos_line("COPY", 1), pos_line("T000", 1, transaction_id="COPY"), pos_line(None, 1, line_item_id=None)]
+    raw = raw_frame(spark, "pos", rows)
+    marked = silver._mark_repairs(raw).where("_repair").select("transaction_id").distinct().collect()
+    assert {r.transaction_id for r in marked} == {"NODATE", "NOCUST", "COPY", "T000"}
+    # One copy of a line item remains, whichever transaction the copies are in.
+    kept = silver.clean_pos(raw).groupBy("line_item_id").count()
+    assert kept.count() == 206 and kept.where("count > 1").isEmpty()
+
+
 def test_clean_pos_many_copies_of_one_line(spark):
     # Made-up heavy repeats of one line, with and without dates.
     rows = [pos_line("T9", 1, date=None)] * 40 + [pos_line("T9", 1, date="2024-01-02 00:00:00")] * 60
