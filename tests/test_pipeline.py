@@ -195,3 +195,9 @@ def test_signature_changes_with_the_files(spark, scratch):
     assert input_signature(spark, scratch) == before
     spark.range(2).write.mode("append").parquet(f"{scratch}/t")
     assert input_signature(spark, scratch) != before
+
+
+def test_layer_tables_are_packed_tightly(spark, scratch):
+    path = VersionedStore(spark, scratch).write("run", "numbers", spark.range(100))
+    files = [n for n in list_names(spark, path) if n.endswith(".parquet")]
+    assert files and all(n.endswith(".zstd.parquet") for n in files)
