@@ -71,6 +71,20 @@ def test_only_transactions_to_repair_are_brought_together(spark):
     assert kept.count() == 206 and kept.where("count > 1").isEmpty()
 
 
+def test_lines_that_only_lend_a_date_or_customer_are_not_rewritten(spark):
+    # Made-up transactions: one lacks a date, one a customer, and one has a copied line but lacks nothing.
+    rows = [pos_line("NODATE", 1, date=None), pos_line("NODATE", 2), pos_line("NOCUST", 1), pos_line("NOCUST", 2, cust=None),
+            pos_line("COPY", 1), pos_line("COPY", 1), pos_line("COPY", 2), pos_line("WHOLE", 1)]
+    raw = raw_frame(spark, "pos", rows)
+    marked = silver._mark_repairs(raw)
+    assert marked.where("_repair").count() == 6
+    repaired = {r.line_item_id: r for r in silver._repair_lines(marked, raw.columns).collect()}
+    assert set(repaired) == {"NODATE-001", "NOCUST-002", "COPY-001"}
+    assert repaired["NODATE-001"]._filled_date == "2024-05-01 10:00:00"
+    assert repaired["NOCUST-002"]._cust == "CUST-0000000001"
+    assert silver.clean_pos(raw).count() == 7
+
+
 def test_clean_pos_many_copies_of_one_line(spark):
     # Made-up heavy repeats of one line, with and without dates.
     rows = [pos_line("T9", 1, date=None)] * 40 + [pos_line("T9", 1, date="2024-01-02 00:00:00")] * 60
