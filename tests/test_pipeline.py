@@ -201,3 +201,14 @@ def test_layer_tables_are_packed_tightly(spark, scratch):
     path = VersionedStore(spark, scratch).write("run", "numbers", spark.range(100))
     files = [n for n in list_names(spark, path) if n.endswith(".parquet")]
     assert files and all(n.endswith(".zstd.parquet") for n in files)
+
+
+def test_layer_tables_read_back_in_every_type(spark, tmp_path):
+    numbers = spark.range(3000).selectExpr(
+        "id", "if(id % 7 = 0, null, concat('TXN-', lpad(id, 9, '0'))) s", "cast(id % 5 as int) i", "id % 3 = 0 b", "id / 7 d",
+        "cast(id / 7 as decimal(5,2)) small", "cast(id / 7 as decimal(18,2)) money", "cast(id / 7 as decimal(38,6)) wide",
+        "date_add(date'2024-01-01', cast(id as int)) day", "timestamp_seconds(id * 977) ts")
+    store = VersionedStore(spark, str(tmp_path))
+    store.write("r1", "t", numbers)
+    store.publish("r1", {})
+    assert store.read("t").orderBy("id").collect() == numbers.orderBy("id").collect()
